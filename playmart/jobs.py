@@ -7,11 +7,17 @@ whose plan starts at those scans, so its work grows with the tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.plans import analytics, star
+from playmart.operators.keys import audit_key
+from playmart.plans import analytics, etl, star
+from playmart.session import run_folder
+from playmart.sources.json_tree import tree_inventory
 from playmart.sources.tables import read_source, typed_events, typed_songs
+from playmart.sources.warehouse import Warehouse
 
 CORRECTED, LITERAL = schemas.CORRECTED, schemas.LITERAL
 
@@ -103,3 +109,125 @@ def avg_plays_per_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 def avg_plays_per_weekday_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.avg_plays_per_weekday_literal(
         _fact(spark, source_dir, LITERAL), star.build_dim_time(_events(spark, source_dir, True)))
+
+
+# --- raw JSON loading --------------------------------------------------------------------
+
+def _raw(spark: SparkSession, source_dir: str) -> etl.RawInputs:
+    return etl.RawInputs(read_source(spark, source_dir, "log_lines"),
+                         read_source(spark, source_dir, "log_jsonpaths"),
+                         read_source(spark, source_dir, "song_files"))
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    tag = uuid.uuid4().hex[:12]
+    return Warehouse(spark, run_folder(spark, "warehouse"), f"playmart_{tag}")
+
+
+def scan_json_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory of raw log and song files with line counts."""
+    return tree_inventory(read_source(spark, source_dir, "log_lines"),
+                          read_source(spark, source_dir, "song_files"))
+
+
+def load_staging_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted event records, typed through the path manifest (no error limit)."""
+    return etl.staging_events_rows(_raw(spark, source_dir))
+
+
+def load_staging_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted song records, typed by key name (no error limit)."""
+    return etl.staging_songs_rows(_raw(spark, source_dir))
+
+
+def event_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return etl.event_rejects(_raw(spark, source_dir))
+
+
+def song_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return etl.song_rejects(_raw(spark, source_dir))
+
+
+def load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads both staging tables into a fresh warehouse; reports accepted and refused counts."""
+    return etl.load_staging(_warehouse(spark), _raw(spark, source_dir), max_rejects=None)
+
+
+def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole job into a fresh warehouse; row counts of the seven stored tables."""
+    return etl.run_etl(_warehouse(spark), _raw(spark, source_dir), max_rejects=None)
+
+
+def run_etl_literal_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    return etl.run_twice_appending(_warehouse(spark), _raw(spark, source_dir))
+
+
+def rerun_etl_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    return etl.rerun_after_stop(_warehouse(spark), _raw(spark, source_dir))
+
+
+def audit_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null or repeated declared keys of the literal star tables."""
+    ev, so = _events(spark, source_dir, True), _songs(spark, source_dir, True)
+    tables = [
+        ("fact_songplay", "id", star.build_fact_songplay(ev, so, LITERAL)),
+        ("dim_user", "id", star.build_dim_user(ev, LITERAL)),
+        ("dim_song", "id", star.build_dim_song(so, LITERAL)),
+        ("dim_artist", "id", star.build_dim_artist(so, LITERAL)),
+        ("dim_time", "start_time", star.build_dim_time(ev)),
+    ]
+    out = None
+    for name, key, df in tables:
+        a = audit_key(df, key, name)
+        out = a if out is None else out.unionByName(a)
+    return out
+
+
+# --- incremental loads and history --------------------------------------------------------
+
+def append_songplays_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the fact of ``log_events``, appends the plays of the raw log batch, returns it."""
+    wh = _warehouse(spark)
+    raw = _raw(spark, source_dir)
+    wh.replace(schemas.fact_songplay(), _fact(spark, source_dir))
+    catalogue = _songs(spark, source_dir).unionByName(etl.staging_songs_rows(raw))
+    new_rows = etl.append_songplays(wh.table("fact_songplay"), etl.staging_events_rows(raw),
+                                    catalogue)
+    wh.append(schemas.fact_songplay(), new_rows)
+    return wh.table("fact_songplay")
+
+
+def upsert_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges the users of the raw log batch into the stored user dimension."""
+    wh = _warehouse(spark)
+    state_spec = schemas.TableSpec(
+        "dim_user_state", (("id", "int"), ("ts", "bigint"), ("first_name", "string"),
+                           ("last_name", "string"), ("gender", "string"), ("level", "string")),
+        key=("id",), sort_by=("id",))
+    wh.replace(state_spec, etl.user_state(_events(spark, source_dir)))
+    batch = etl.user_state(etl.staging_events_rows(_raw(spark, source_dir)))
+    merged = etl.merge_user_state(wh.table("dim_user_state"), batch)
+    wh.replace(state_spec, merged)
+    wh.replace(schemas.dim_user(), wh.table("dim_user_state").drop("ts"))
+    return wh.table("dim_user")
+
+
+def upsert_dim_song(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merges newly delivered song files into the stored song dimension."""
+    wh = _warehouse(spark)
+    wh.replace(schemas.dim_song(), star.build_dim_song(_songs(spark, source_dir)))
+    batch = etl.staging_songs_rows(_raw(spark, source_dir))
+    wh.replace(schemas.dim_song(), etl.upsert_songs(wh.table("dim_song"), batch))
+    return wh.table("dim_song")
+
+
+def dim_user_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Level validity periods per user, stored as a history table and read back."""
+    wh = _warehouse(spark)
+    spec = schemas.TableSpec(
+        "dim_user_history", (("user_id", "int"), ("level", "string"),
+                             ("valid_from", "timestamp_ntz"), ("valid_to", "timestamp_ntz"),
+                             ("is_current", "boolean")),
+        key=("user_id", "valid_from"), sort_by=("user_id", "valid_from"))
+    wh.replace(spec, etl.level_history(_events(spark, source_dir)))
+    return wh.table("dim_user_history")
