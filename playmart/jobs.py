@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators.keys import audit_key
-from playmart.plans import analytics, etl, star
+from playmart.plans import analytics, engagement, etl, quality, star
 from playmart.session import run_folder
 from playmart.sources.json_tree import tree_inventory
 from playmart.sources.tables import read_source, typed_events, typed_songs
@@ -83,32 +83,33 @@ def event_song_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- example analytics -------------------------------------------------------------------
 
 def top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_artists(_fact(spark, source_dir),
+    return analytics.top_artists(_fact_rows(spark, source_dir),
                                  star.build_dim_artist(_songs(spark, source_dir)))
 
 
 def top_artists_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_artists(_fact(spark, source_dir, LITERAL),
+    return analytics.top_artists(_fact_rows(spark, source_dir, LITERAL),
                                  star.build_dim_artist(_songs(spark, source_dir, True), LITERAL))
 
 
 def top_release_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_release_year(_fact(spark, source_dir),
+    return analytics.top_release_year(_fact_rows(spark, source_dir),
                                       star.build_dim_song(_songs(spark, source_dir)))
 
 
 def top_song_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_song_year(_fact(spark, source_dir),
+    return analytics.top_song_year(_fact_rows(spark, source_dir),
                                    star.build_dim_song(_songs(spark, source_dir)))
 
 
 def avg_plays_per_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.avg_plays_per_weekday(_fact(spark, source_dir))
+    return analytics.avg_plays_per_weekday(_fact_rows(spark, source_dir))
 
 
 def avg_plays_per_weekday_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.avg_plays_per_weekday_literal(
-        _fact(spark, source_dir, LITERAL), star.build_dim_time(_events(spark, source_dir, True)))
+        _fact_rows(spark, source_dir, LITERAL),
+        star.build_dim_time(_events(spark, source_dir, True)))
 
 
 # --- raw JSON loading --------------------------------------------------------------------
@@ -231,3 +232,136 @@ def dim_user_history(spark: SparkSession, source_dir: str) -> DataFrame:
         key=("user_id", "valid_from"), sort_by=("user_id", "valid_from"))
     wh.replace(spec, etl.level_history(_events(spark, source_dir)))
     return wh.table("dim_user_history")
+
+
+# --- engagement --------------------------------------------------------------------------
+
+def _dim_song(spark, source_dir):
+    return star.build_dim_song(_songs(spark, source_dir))
+
+
+def _dim_artist(spark, source_dir):
+    return star.build_dim_artist(_songs(spark, source_dir))
+
+
+def _fact_rows(spark, source_dir, profile=CORRECTED):
+    """Distinct matched plays without ids, for queries that only count fact rows."""
+    lit = profile == LITERAL
+    return star.matched_plays(_events(spark, source_dir, lit), _songs(spark, source_dir, lit),
+                              lit).distinct()
+
+
+def listening_time_by_level(spark, source_dir):
+    return engagement.listening_time_by_level(_events(spark, source_dir))
+
+
+def plays_per_day_by_level(spark, source_dir):
+    return engagement.plays_per_day_by_level(_events(spark, source_dir))
+
+
+def hourly_play_profile(spark, source_dir):
+    return engagement.hourly_play_profile(_events(spark, source_dir))
+
+
+def plays_by_user_state(spark, source_dir):
+    return engagement.plays_by_user_state(_events(spark, source_dir))
+
+
+def user_agent_platforms(spark, source_dir):
+    return engagement.user_agent_platforms(read_source(spark, source_dir, "log_events"))
+
+
+def page_activity_daily(spark, source_dir):
+    return engagement.page_activity_daily(_events(spark, source_dir))
+
+
+def adverts_per_free_user(spark, source_dir):
+    return engagement.adverts_per_free_user(_events(spark, source_dir))
+
+
+def daily_active_users(spark, source_dir):
+    return engagement.daily_active_users(_events(spark, source_dir))
+
+
+def upgrade_funnel(spark, source_dir):
+    return engagement.upgrade_funnel(_events(spark, source_dir))
+
+
+def session_summary(spark, source_dir):
+    return engagement.session_summary(_events(spark, source_dir))
+
+
+def user_activity_summary(spark, source_dir):
+    return engagement.user_activity_summary(_events(spark, source_dir))
+
+
+def churned_users(spark, source_dir):
+    return engagement.churned_users(_events(spark, source_dir))
+
+
+def weekly_cohort_retention(spark, source_dir):
+    return engagement.weekly_cohort_retention(_events(spark, source_dir))
+
+
+def rolling_7day_active_users(spark, source_dir):
+    return engagement.rolling_7day_active_users(_events(spark, source_dir))
+
+
+def new_vs_returning_users(spark, source_dir):
+    return engagement.new_vs_returning_users(_events(spark, source_dir))
+
+
+def level_transitions(spark, source_dir):
+    return engagement.level_transitions(etl.level_history(_events(spark, source_dir)))
+
+
+def artist_reach(spark, source_dir):
+    return engagement.artist_reach(_fact_rows(spark, source_dir))
+
+
+def release_decade_share(spark, source_dir):
+    return engagement.release_decade_share(_fact_rows(spark, source_dir),
+                                           _dim_song(spark, source_dir))
+
+
+def top_songs_per_week(spark, source_dir):
+    return engagement.top_songs_per_week(_fact_rows(spark, source_dir),
+                                         _dim_song(spark, source_dir))
+
+
+def favourite_artist_per_user(spark, source_dir):
+    return engagement.favourite_artist_per_user(_fact_rows(spark, source_dir),
+                                                _dim_artist(spark, source_dir))
+
+
+# --- data quality ------------------------------------------------------------------------
+
+def duplicate_event_report(spark, source_dir):
+    return quality.duplicate_event_report(read_source(spark, source_dir, "log_events"))
+
+
+def late_event_report(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    bound = etl.bound_events(raw)
+    return quality.late_event_report(bound.where(bound["_reason"].isNull()))
+
+
+def match_rate_by_day(spark, source_dir):
+    return quality.match_rate_by_day(_events(spark, source_dir), _songs(spark, source_dir))
+
+
+def unmatched_plays_report(spark, source_dir):
+    return quality.unmatched_plays_report(_events(spark, source_dir), _songs(spark, source_dir))
+
+
+def song_id_conflicts(spark, source_dir):
+    return quality.song_id_conflicts(read_source(spark, source_dir, "song_records"))
+
+
+def join_key_conflicts(spark, source_dir):
+    return quality.join_key_conflicts(read_source(spark, source_dir, "song_records"))
+
+
+def artist_location_conflicts(spark, source_dir):
+    return quality.artist_location_conflicts(read_source(spark, source_dir, "song_records"),
+                                             _songs(spark, source_dir))
