@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators.keys import audit_key
-from playmart.plans import analytics, engagement, etl, quality, star
-from playmart.session import run_folder
+from playmart.plans import analytics, approx, engagement, etl, models, network, quality, star
+from playmart.session import ensure_checkpoint_dir, run_folder
 from playmart.sources.json_tree import tree_inventory
 from playmart.sources.tables import read_source, typed_events, typed_songs
 from playmart.sources.warehouse import Warehouse
@@ -365,3 +365,64 @@ def join_key_conflicts(spark, source_dir):
 def artist_location_conflicts(spark, source_dir):
     return quality.artist_location_conflicts(read_source(spark, source_dir, "song_records"),
                                              _songs(spark, source_dir))
+
+
+# --- networks ----------------------------------------------------------------------------
+
+def artist_coplay_pairs(spark, source_dir):
+    return network.artist_coplay_pairs(_fact_rows(spark, source_dir))
+
+
+def song_transitions(spark, source_dir):
+    return network.song_transitions(_fact_rows(spark, source_dir))
+
+
+def artist_similarity_rank(spark, source_dir):
+    ensure_checkpoint_dir(spark)
+    pairs = network.artist_coplay_pairs(_fact_rows(spark, source_dir))
+    return network.artist_similarity_rank(pairs)
+
+
+def artist_communities(spark, source_dir):
+    ensure_checkpoint_dir(spark)
+    pairs = network.artist_coplay_pairs(_fact_rows(spark, source_dir))
+    return network.artist_communities(pairs)
+
+
+# --- approximate metrics -----------------------------------------------------------------
+
+def approx_listeners_per_artist(spark, source_dir):
+    return approx.approx_listeners_per_artist(_fact_rows(spark, source_dir))
+
+
+def approx_daily_active_users(spark, source_dir):
+    return approx.approx_daily_active_users(_events(spark, source_dir))
+
+
+def approx_session_length_quantiles(spark, source_dir):
+    return approx.approx_session_length_quantiles(_events(spark, source_dir))
+
+
+def approx_heavy_hitter_songs(spark, source_dir):
+    ensure_checkpoint_dir(spark)
+    return approx.approx_heavy_hitter_songs(_fact_rows(spark, source_dir))
+
+
+# --- models ------------------------------------------------------------------------------
+
+def churn_prediction(spark, source_dir):
+    """Churn scores per user; the held-out AUC is logged by the model step."""
+    return models.churn_prediction(_events(spark, source_dir)).scores
+
+
+def upgrade_propensity(spark, source_dir):
+    return models.upgrade_propensity(_events(spark, source_dir)).scores
+
+
+def song_recommendations(spark, source_dir):
+    ensure_checkpoint_dir(spark)
+    return models.song_recommendations(_fact_rows(spark, source_dir))
+
+
+def artist_location_clusters(spark, source_dir):
+    return models.artist_location_clusters(_dim_artist(spark, source_dir))

@@ -1,0 +1,55 @@
+"""Mergeable frequency summaries for heavy-hitter detection in one pass.
+
+A Misra-Gries summary with ``k`` counters underestimates every item's count by at most
+``n / (k + 1)``. Each partition builds its own summary from Arrow batches (``mapInPandas``),
+and the partition summaries are merged by summing counters and subtracting the
+``(k + 1)``-th largest, which keeps the same error bound. The data is read once and no task
+holds more than ``k`` counters plus one batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+TOTAL_KEY = "\u0000total"
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _partition_summary(k: int, item: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for b in batches:
+            vals = b[item].dropna()
+            total += len(vals)
+            summary = _shrink(summary.add(vals.value_counts(), fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"item": summary.index.astype(str), "count": summary.values})
+        yield pd.concat([out, pd.DataFrame({"item": [TOTAL_KEY], "count": [total]})])
+    return run
+
+
+def misra_gries(df: DataFrame, item: str, k: int) -> tuple[DataFrame, int]:
+    """Summary ``item, count`` (at most ``k`` rows, each count under the true count by at most
+    ``n / (k + 1)``) of a string column, and the number ``n`` of non-null values."""
+    parts = df.select(item).mapInPandas(_partition_summary(k, item), "item string, count long")
+    merged = parts.groupBy("item").agg(F.sum("count").alias("count")).checkpoint()
+    n = merged.where(F.col("item") == TOTAL_KEY).agg(F.sum("count")).first()[0] or 0
+    items = merged.where(F.col("item") != TOTAL_KEY)
+    # The merged table has at most k counters per partition, so this ranking runs over
+    # bounded input; subtracting the (k+1)-th largest count restores the k-counter bound.
+    ranked = items.withColumn("_r", F.row_number().over(Window.orderBy(F.col("count").desc())))
+    cut = ranked.where(F.col("_r") == k + 1).select("count").first()
+    cut = 0 if cut is None else cut[0]
+    shrunk = items.select("item", (F.col("count") - F.lit(cut)).alias("count"))
+    return shrunk.where(F.col("count") > 0), int(n)
