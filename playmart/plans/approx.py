@@ -1,9 +1,10 @@
 """Approximate dashboard metrics with bounded error and bounded memory.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles the Greenwald-Khanna
-based ``percentile_approx``, and heavy hitters a mergeable Misra-Gries summary. Each keeps a
-fixed-size sketch per group instead of the set of values, so hot groups cost no more memory
-than cold ones.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``), which are exact in their
+list and set modes for small groups and mergeable, so daily sketches can be rolled up over any
+period; quantiles use the Greenwald-Khanna based ``percentile_approx``; heavy hitters a
+mergeable Misra-Gries summary. Each keeps a fixed-size sketch per group instead of the set of
+values, so hot groups cost no more memory than cold ones.
 """
 
 from __future__ import annotations
@@ -15,20 +16,25 @@ from playmart.functions.time import utc_date
 from playmart.operators.sketches import misra_gries
 from playmart.plans.engagement import active_rows, session_summary
 
-# Relative standard deviation of the distinct-count sketches (1%: errors beyond 3% are rare).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2^k), 0.4% at 16
+# (32 KiB per group), so a 3% bound is more than seven standard errors away.
+DISTINCT_LG_K = 16
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_listeners_per_artist(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(c: str, lg_k: int = DISTINCT_LG_K) -> F.Column:
+    """Estimated number of distinct non-null values of ``c`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_listeners_per_artist(fact: DataFrame, lg_k: int = 14) -> DataFrame:
     f = fact.where(F.col("artist_id").isNotNull())
-    return f.groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_est"))
+    return f.groupBy("artist_id").agg(distinct_estimate("user_id", lg_k).alias("listeners_est"))
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     return active_rows(events).groupBy(utc_date("ts").alias("day")).agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("active_users_est"))
+        distinct_estimate("userId", lg_k).alias("active_users_est"))
 
 
 def approx_session_length_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -39,7 +39,7 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
 
     def table(self, name: str) -> DataFrame:
         """Scan a stored table by name."""
