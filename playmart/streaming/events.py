@@ -52,14 +52,19 @@ def accepted_events(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 def run_until_caught_up(df: DataFrame, checkpoint: str, sink, output_mode: str = "append",
                         fmt: str | None = None, path: str | None = None) -> StreamingQuery:
-    """Process everything available now, in micro-batches, and return the finished query.
+    """Process everything available now, in micro-batches, then stop; return the query.
 
     ``sink`` is a ``foreachBatch`` function, or None to use the file sink ``fmt`` at ``path``.
+    Unlike an ``availableNow`` trigger, waiting for the stream to go idle also runs the final
+    no-data batch, which emits the windows that the last watermark advance has closed.
     """
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     w = w.foreachBatch(sink) if sink else w.format(fmt).option("path", path)
-    q = w.trigger(availableNow=True).start()
-    q.awaitTermination()
+    q = w.trigger(processingTime="0 seconds").start()
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
     return q
 
 
@@ -88,39 +93,44 @@ def hourly_window_start() -> F.Column:
     return epoch_to_millis_ntz(F.unix_millis(F.col("window.start"))).alias("window_start")
 
 
+def _is_play() -> F.Column:
+    return (F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull()
+
+
+# Filters that do not mention the event time are pushed below the watermark by the optimizer,
+# and rows removed there never advance it. The windowed queries therefore aggregate every
+# record, count plays conditionally, and drop groups without plays after the aggregation.
+
 def plays_per_artist_hourly(events: DataFrame, late: str = LATE_TOLERANCE) -> DataFrame:
     """Plays per artist text in hourly event-time windows, each window emitted once, when the
     watermark (latest event time minus ``late``) has passed it."""
-    p = events.withWatermark("event_time", late).where(
-        (F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull())
-    agg = p.groupBy(F.window("event_time", "1 hour"), "artist").agg(
-        F.count(F.lit(1)).alias("plays"))
-    return agg.select(hourly_window_start(), "artist", "plays")
+    agg = events.withWatermark("event_time", late).groupBy(
+        F.window("event_time", "1 hour"), "artist").agg(
+        F.count(F.when(_is_play(), 1)).alias("plays"))
+    return agg.where(F.col("plays") > 0).select(hourly_window_start(), "artist", "plays")
 
 
 def hourly_plays(events: DataFrame, late: str = "1 hour") -> DataFrame:
     """Plays per hourly window with a short watermark: later events are dropped, so a dashboard
     sees each hour soon after it ends."""
-    p = events.withWatermark("event_time", late).where(
-        (F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull())
-    agg = p.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("plays"))
-    return agg.select(hourly_window_start(), "plays")
+    agg = events.withWatermark("event_time", late).groupBy(F.window("event_time", "1 hour")).agg(
+        F.count(F.when(_is_play(), 1)).alias("plays"))
+    return agg.where(F.col("plays") > 0).select(hourly_window_start(), "plays")
 
 
 def sessions(events: DataFrame, gap: str = "30 minutes", late: str = LATE_TOLERANCE
              ) -> DataFrame:
     """Per user, sessions separated by ``gap`` or more without events; repeated records count
-    once."""
+    once. Records without a user form their own groups and are dropped after the aggregation."""
     cols = schemas.staging_events().names
-    rows = events.withWatermark("event_time", late).where(F.col("userId").isNotNull()) \
-        .dropDuplicatesWithinWatermark(cols)
+    rows = events.withWatermark("event_time", late).dropDuplicatesWithinWatermark(cols)
     agg = rows.groupBy("userId", F.session_window("event_time", gap)).agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"),
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("page") == PLAY_PAGE, 1)).alias("n_plays"))
-    return agg.select(F.col("userId").alias("user_id"),
-                      epoch_to_millis_ntz("_first").alias("session_start"),
-                      epoch_to_millis_ntz("_last").alias("session_end"), "n_events", "n_plays")
+    return agg.where(F.col("userId").isNotNull()).select(
+        F.col("userId").alias("user_id"), epoch_to_millis_ntz("_first").alias("session_start"),
+        epoch_to_millis_ntz("_last").alias("session_end"), "n_events", "n_plays")
 
 
 def distinct_events(events: DataFrame, late: str = LATE_TOLERANCE) -> DataFrame:
