@@ -8,8 +8,9 @@ each record itself, once, as a variant:
 * ``try_parse_json('[' || record || ']')`` is null for text that is not valid JSON (cut off, or
   two objects run together), and an array of more than one element for ``{..}, {..}``; exactly
   one element that is an object is a well-formed record;
-* each target column is read with ``try_variant_get`` at its manifest path, so JSON numbers and
-  numeric strings both convert, and ``''`` is null;
+* values at top-level keys are then read as text in one pass of the JSON parser
+  (``json_tuple``), so JSON numbers and numeric strings convert the same way and ``''`` is
+  null; deeper paths such as ``$.user.id`` are read from the parsed variant;
 * a value that is present but does not convert, or a text wider than its declared width,
   rejects the record with a reason instead of being silently nulled.
 
@@ -18,6 +19,7 @@ All of it is built-in expressions inside whole-stage code generation; no row rea
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -70,17 +72,56 @@ def _element_path(path: str) -> str:
     return "$[0]" + path[1:]
 
 
-def _typed_value(v: Column, path: str, typ: str, literal: bool) -> tuple[Column, Column]:
-    """(typed value, conversion failed) for one column."""
-    raw = F.try_variant_get(v, path, "string")
+_STEP = re.compile(r"""\.([A-Za-z_][A-Za-z0-9_]*)|\[\s*'((?:[^'\\]|\\.)*)'\s*\]|\[\s*"((?:[^"\\]|\\.)*)"\s*\]""")
+
+
+def object_keys(path: str) -> list[str] | None:
+    """The object keys of a path made only of key steps (``$.a.b``, ``$['a']``), else None."""
+    if not path.startswith("$"):
+        raise ManifestError(f"JSON path {path!r} must start with '$'")
+    keys, pos = [], 1
+    while pos < len(path):
+        m = _STEP.match(path, pos)
+        if not m:
+            return None
+        key = next(g for g in m.groups() if g is not None)
+        keys.append(re.sub(r"\\(.)", r"\1", key))
+        pos = m.end()
+    return keys or None
+
+
+def _with_texts(parsed: DataFrame, text: Column, paths: Sequence[str], keep: Sequence[str]
+                ) -> DataFrame:
+    """Add each path's value as text, ``_raw0`` ... ``_rawN``.
+
+    Top-level keys come from one ``json_tuple`` pass over the record (a generator: the parser
+    runs once per record, and filters on its outputs stay above it); other paths are read from
+    the parsed variant.
+    """
+    plan = [object_keys(p) for p in paths]
+    top = sorted({k[0] for k in plan if k and len(k) == 1})
+    if top:
+        names = [f"_k{i}" for i in range(len(top))]
+        parsed = parsed.select(*keep, "_v", F.json_tuple(text, *top).alias(*names))
+    index = {k: f"_k{i}" for i, k in enumerate(top)}
+    raws = []
+    for i, (path, keys) in enumerate(zip(paths, plan)):
+        if keys and len(keys) == 1:
+            raws.append(F.col(index[keys[0]]).alias(f"_raw{i}"))
+        else:
+            raws.append(F.try_variant_get("_v", _element_path(path), "string").alias(f"_raw{i}"))
+    return parsed.select(*keep, "_v", *raws)
+
+
+def _typed_value(raw: Column, typ: str, literal: bool) -> tuple[Column, Column]:
+    """(typed value, conversion failed) for one column's text."""
     if typ == "string":
         return raw, F.lit(False)
+    present = raw.isNotNull() & (raw != F.lit(""))
     if typ.startswith(MEASURED):
-        wide = F.try_variant_get(v, path, "decimal(38,10)")
-        typed = for_profile(wide, literal)
+        typed = for_profile(raw.try_cast("decimal(38,10)"), literal)
     else:
-        typed = F.try_variant_get(v, path, typ)
-    present = raw.isNotNull() & (raw != F.lit(""))
+        typed = raw.try_cast(typ)
     return F.when(present, typed), present & typed.isNull()
 
 
@@ -95,19 +136,21 @@ def bind_records(records: DataFrame, text_col: str, paths: Sequence[str], spec:
         raise ManifestError(f"{len(paths)} paths for {len(spec.columns)} columns of {spec.name}")
     text = F.col(text_col)
     nonblank = records.where(~is_blank(text))
-    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    parsed = nonblank.withColumn("_v", v)
+    parsed = nonblank.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     one_object = (F.col("_v").isNotNull()
-                  & (F.array_size(F.try_variant_get("_v", "$", "array<variant>")) == 1)
+                  & F.try_variant_get("_v", "$[1]", "variant").isNull()
                   & text.rlike(r"^\s*\{"))
+    texts = _with_texts(parsed, text, paths, records.columns)
+    staged = texts.select(*records.columns, one_object.alias("_ok"),
+                          *[f"_raw{i}" for i in range(len(paths))])
     typed_cols, bad_flags = [], []
-    for (name, typ), path in zip(spec.columns, paths):
-        val, bad = _typed_value(F.col("_v"), _element_path(path), typ, literal)
+    for i, (name, typ) in enumerate(spec.columns):
+        val, bad = _typed_value(F.col(f"_raw{i}"), typ, literal)
         typed_cols.append(val.alias(name))
         bad_flags.append(bad)
-    wide = [F.length(F.col(c)) > F.lit(w) for c, w in spec.widths.items()]
-    typed = parsed.select(*records.columns, one_object.alias("_ok"), *typed_cols,
+    typed = staged.select(*records.columns, "_ok", *typed_cols,
                           F.greatest(*bad_flags, F.lit(False)).alias("_bad"))
+    wide = [F.length(F.col(c)) > F.lit(w) for c, w in spec.widths.items()]
     too_wide = F.greatest(*wide, F.lit(False)) if wide else F.lit(False)
     reason = (F.when(~F.col("_ok"), F.lit(MALFORMED))
               .when(F.col("_bad"), F.lit(BAD_VALUE))
