@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOTAL_KEY = "\u0000total"
@@ -46,10 +46,11 @@ def misra_gries(df: DataFrame, item: str, k: int) -> tuple[DataFrame, int]:
     merged = parts.groupBy("item").agg(F.sum("count").alias("count")).checkpoint()
     n = merged.where(F.col("item") == TOTAL_KEY).agg(F.sum("count")).first()[0] or 0
     items = merged.where(F.col("item") != TOTAL_KEY)
-    # The merged table has at most k counters per partition, so this ranking runs over
-    # bounded input; subtracting the (k+1)-th largest count restores the k-counter bound.
-    ranked = items.withColumn("_r", F.row_number().over(Window.orderBy(F.col("count").desc())))
-    cut = ranked.where(F.col("_r") == k + 1).select("count").first()
-    cut = 0 if cut is None else cut[0]
+    # Subtracting the (k+1)-th largest merged count restores the k-counter bound. The top k+1
+    # counts come from a distributed top-k (each task keeps its best k+1), so only k+1 numbers
+    # reach the final merge however many partitions contributed counters.
+    top = items.select("count").orderBy(F.col("count").desc()).limit(k + 1) \
+        .agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("least")).first()
+    cut = top.least if top.n == k + 1 else 0
     shrunk = items.select("item", (F.col("count") - F.lit(cut)).alias("count"))
     return shrunk.where(F.col("count") > 0), int(n)

@@ -7,26 +7,33 @@ from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components, weighted_pagerank
 
-def artist_coplay_pairs(fact: DataFrame, min_sessions: int = 5, salt: int = 16) -> DataFrame:
+def artist_coplay_pairs(fact: DataFrame, min_sessions: int = 5,
+                        artists_per_task: int = 512) -> DataFrame:
     """Unordered artist pairs played in at least ``min_sessions`` common sessions.
 
     Sessions are reduced to distinct (session, artist) rows, and artists heard in fewer than
-    ``min_sessions`` sessions are dropped first, since no pair with them can qualify. The pair
-    join is salted: the right side is spread over ``salt`` buckets and the left side replicated
-    to each, so the pairs of one very long session are generated by ``salt`` tasks. Pair counts
-    are partially aggregated before the shuffle.
+    ``min_sessions`` sessions are dropped first, since no pair with them can qualify. A session
+    with ``k`` artists yields ``k(k-1)/2`` candidate pairs, so sessions with more than
+    ``artists_per_task`` artists are split: their artists are spread over ``ceil(k / limit)``
+    salt buckets on one side and replicated to every bucket on the other, so no task generates
+    more than about ``k * limit`` pairs of one session. Ordinary sessions keep a single bucket
+    and are not replicated. Pair counts combine map-side before the shuffle.
     """
     sa = fact.where(F.col("artist_id").isNotNull()).select(
         "user_id", "session_id", "artist_id").distinct()
     freq = sa.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_s")) \
         .where(F.col("_s") >= min_sessions).select("artist_id")
     sa = sa.join(freq, "artist_id", "left_semi")
-    left = sa.select("user_id", "session_id", F.col("artist_id").alias("artist_a"),
-                     F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt"))
-    right = sa.select("user_id", "session_id", F.col("artist_id").alias("artist_b"),
-                      F.pmod(F.xxhash64("artist_id"), F.lit(salt)).cast("int").alias("_salt"))
-    pairs = left.join(right, ["user_id", "session_id", "_salt"]).where(
-        F.col("artist_a") < F.col("artist_b"))
+    session = ["user_id", "session_id"]
+    sizes = sa.groupBy(*session).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(artists_per_task)).cast("int").alias("_salts"))
+    sized = sa.join(sizes, session)
+    left = sized.select(*session, F.col("artist_id").alias("artist_a"),
+                        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
+    right = sized.select(*session, F.col("artist_id").alias("artist_b"),
+                         F.pmod(F.xxhash64("artist_id"), F.col("_salts")).cast("int")
+                         .alias("_salt"))
+    pairs = left.join(right, [*session, "_salt"]).where(F.col("artist_a") < F.col("artist_b"))
     counts = pairs.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("sessions"))
     return counts.where(F.col("sessions") >= min_sessions)
 

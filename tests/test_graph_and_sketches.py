@@ -116,3 +116,10 @@ def test_similarity_rank_and_communities_on_coplay_graph(spark, sf001):
         sizes[r.community] = sizes.get(r.community, 0) + 1
         assert r.community <= r.artist_id
     assert all(r.community_size == sizes[r.community] for r in comm)
+
+
+def test_salted_pairs_equal_unsalted_pairs(spark, sf001):
+    fact = _fact_rows(spark, sf001)
+    split = network.artist_coplay_pairs(fact, artists_per_task=2)
+    whole = network.artist_coplay_pairs(fact, artists_per_task=10_000)
+    assert sorted(split.collect()) == sorted(whole.collect())
