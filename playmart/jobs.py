@@ -38,42 +38,55 @@ def _fact(spark, source_dir, profile=CORRECTED):
 
 # --- star schema -------------------------------------------------------------------------
 
+def _stored(spark: SparkSession, spec: schemas.TableSpec, df: DataFrame) -> DataFrame:
+    """Store ``df`` as table ``spec`` in a fresh warehouse (with the spec's layout and
+    required-column checks) and return the stored table."""
+    wh = _warehouse(spark)
+    wh.replace(spec, df)
+    return wh.table(spec.name)
+
+
 def build_fact_songplay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The song-play fact, corrected profile."""
-    return _fact(spark, source_dir)
+    """The song-play fact, corrected profile, stored sorted by id."""
+    return _stored(spark, schemas.fact_songplay(), _fact(spark, source_dir))
 
 
 def build_fact_songplay_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The song-play fact as the original SQL computes it."""
-    return _fact(spark, source_dir, LITERAL)
+    """The song-play fact as the original SQL computes it, stored sorted by id."""
+    return _stored(spark, schemas.fact_songplay(), _fact(spark, source_dir, LITERAL))
 
 
 def build_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dim_user(_events(spark, source_dir))
+    return _stored(spark, schemas.dim_user(), star.build_dim_user(_events(spark, source_dir)))
 
 
 def build_dim_user_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dim_user(_events(spark, source_dir, True), LITERAL)
+    return _stored(spark, schemas.dim_user(),
+                   star.build_dim_user(_events(spark, source_dir, True), LITERAL))
 
 
 def build_dim_song(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dim_song(_songs(spark, source_dir))
+    return _stored(spark, schemas.dim_song(), star.build_dim_song(_songs(spark, source_dir)))
 
 
 def build_dim_song_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dim_song(_songs(spark, source_dir, True), LITERAL)
+    return _stored(spark, schemas.dim_song(True),
+                   star.build_dim_song(_songs(spark, source_dir, True), LITERAL))
 
 
 def build_dim_artist(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dim_artist(_songs(spark, source_dir))
+    return _stored(spark, schemas.dim_artist(),
+                   star.build_dim_artist(_songs(spark, source_dir)))
 
 
 def build_dim_artist_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dim_artist(_songs(spark, source_dir, True), LITERAL)
+    return _stored(spark, schemas.dim_artist(True),
+                   star.build_dim_artist(_songs(spark, source_dir, True), LITERAL))
 
 
 def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dim_time(_events(spark, source_dir))
+    """Every event second with calendar parts, stored bucketed and sorted by start_time."""
+    return _stored(spark, schemas.dim_time(), star.build_dim_time(_events(spark, source_dir)))
 
 
 def event_song_matches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,13 +145,19 @@ def scan_json_tree(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_staging_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted event records, typed through the path manifest (no error limit)."""
-    return etl.staging_events_rows(_raw(spark, source_dir))
+    """Accepted event records, typed through the path manifest and written to staging_events
+    (no error limit; refused lines go to the quarantine)."""
+    wh = _warehouse(spark)
+    etl.load_events(wh, _raw(spark, source_dir), max_rejects=None)
+    return wh.table("staging_events")
 
 
 def load_staging_songs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted song records, typed by key name (no error limit)."""
-    return etl.staging_songs_rows(_raw(spark, source_dir))
+    """Accepted song records, typed by key name and written to staging_songs (no error
+    limit)."""
+    wh = _warehouse(spark)
+    etl.load_songs(wh, _raw(spark, source_dir), max_rejects=None)
+    return wh.table("staging_songs")
 
 
 def event_load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

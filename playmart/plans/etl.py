@@ -104,6 +104,20 @@ def _load_one(wh: Warehouse, bound: DataFrame, spec, reject_spec, keep, max_reje
         bound.unpersist()
 
 
+def load_events(wh: Warehouse, raw: RawInputs, literal: bool = False,
+                max_rejects: int | None = 0, append: bool = False) -> tuple[int, int]:
+    """Load event-log lines into staging_events; return (accepted, refused) counts."""
+    return _load_one(wh, bound_events(raw, literal), schemas.staging_events(literal),
+                     EVENT_REJECTS, ["path", "line_no", "line"], max_rejects, append)
+
+
+def load_songs(wh: Warehouse, raw: RawInputs, literal: bool = False,
+               max_rejects: int | None = 0, append: bool = False) -> tuple[int, int]:
+    """Load song files into staging_songs; return (accepted, refused) counts."""
+    return _load_one(wh, bound_songs(raw, literal), schemas.staging_songs(literal),
+                     SONG_REJECTS, ["path", "body"], max_rejects, append)
+
+
 def load_staging(wh: Warehouse, raw: RawInputs, literal: bool = False,
                  max_rejects: int | None = 0, append: bool = False) -> DataFrame:
     """Load events, then songs, into staging; report ``table, n_rows, n_rejected``.
@@ -113,10 +127,8 @@ def load_staging(wh: Warehouse, raw: RawInputs, literal: bool = False,
     Refused records are kept, with their reason, in ``staging_events_rejects`` and
     ``staging_songs_rejects``.
     """
-    ev = _load_one(wh, bound_events(raw, literal), schemas.staging_events(literal),
-                   EVENT_REJECTS, ["path", "line_no", "line"], max_rejects, append)
-    so = _load_one(wh, bound_songs(raw, literal), schemas.staging_songs(literal), SONG_REJECTS,
-                   ["path", "body"], max_rejects, append)
+    ev = load_events(wh, raw, literal, max_rejects, append)
+    so = load_songs(wh, raw, literal, max_rejects, append)
     spark = wh.spark
     return spark.createDataFrame(
         [("staging_events", ev[0], ev[1]), ("staging_songs", so[0], so[1])],
