@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+
 def dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", start=0,
               buckets: int | None = None, distinct: bool = False) -> DataFrame:
     """Number the rows ``start, start+1, ...`` without gaps, deterministically.
@@ -26,15 +27,19 @@ def dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", start=
     expression, such as the largest stored id plus one.
 
     With ``distinct=True`` the rows are deduplicated first, inside the same hash layout, so the
-    deduplication, the bucket sizes and the numbering share a single shuffle.
+    deduplication, the bucket sizes and the numbering share a single shuffle, whose output
+    both the sizes and the numbering read.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order_by]
-    bucketed = (df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int"))
-                .repartition(n, "_bucket"))
+    # coalesce() makes the bucket provably non-null, so no null filter is inferred on one use
+    # of the rows and not the other; the two uses then plan identically and share the shuffle.
+    bucket = F.coalesce(F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int"), F.lit(0))
+    bucketed = df.withColumn("_bucket", bucket).repartition(n, "_bucket")
     if distinct:
         bucketed = bucketed.distinct()
+
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
