@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components, weighted_pagerank
+from playmart.session import ensure_checkpoint_dir
 
 def artist_coplay_pairs(fact: DataFrame, min_sessions: int = 5,
                         artists_per_task: int = 512) -> DataFrame:
@@ -18,9 +19,14 @@ def artist_coplay_pairs(fact: DataFrame, min_sessions: int = 5,
     salt buckets on one side and replicated to every bucket on the other, so no task generates
     more than about ``k * limit`` pairs of one session. Ordinary sessions keep a single bucket
     and are not replicated. Pair counts combine map-side before the shuffle.
+
+    The distinct (session, artist) rows feed four steps (artist frequency, session sizes and
+    both sides of the pair join), so they are checkpointed to ``spark.checkpoint.dir`` once
+    instead of being recomputed from the plays by each step.
     """
+    ensure_checkpoint_dir(fact.sparkSession)
     sa = fact.where(F.col("artist_id").isNotNull()).select(
-        "user_id", "session_id", "artist_id").distinct()
+        "user_id", "session_id", "artist_id").distinct().checkpoint()
     freq = sa.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_s")) \
         .where(F.col("_s") >= min_sessions).select("artist_id")
     sa = sa.join(freq, "artist_id", "left_semi")
@@ -41,25 +47,24 @@ def artist_coplay_pairs(fact: DataFrame, min_sessions: int = 5,
 def song_transitions(fact: DataFrame) -> DataFrame:
     """Counts of consecutive song pairs within sessions (order: start time, then song id).
 
-    Consecutive pairs are found inside (session, hour) chunks, and the pairs that cross a
-    chunk boundary from each chunk's first and last play, so a very long session never sits in
-    one window task.
+    Consecutive pairs are found inside (session, hour) chunks; the same window pass marks each
+    chunk's last play and carries the chunk's first song, and the pairs that cross a chunk
+    border come from those few rows per session. A very long session is thus spread over many
+    window tasks, and the plays are computed once for both kinds of pair.
     """
     p = fact.where(F.col("song_id").isNotNull()).select(
         "user_id", "session_id", "start_time", "song_id",
         F.date_format("start_time", "yyyyMMddHH").cast("long").alias("_chunk"))
     key = ["user_id", "session_id"]
-    order = [F.col("start_time"), F.col("song_id")]
-    w = Window.partitionBy(*key, "_chunk").orderBy(*order)
-    inner = p.select(F.col("song_id").alias("from_song_id"),
-                     F.lead("song_id").over(w).alias("to_song_id")).where(
-        F.col("to_song_id").isNotNull())
-    ends = p.groupBy(*key, "_chunk").agg(
-        F.min(F.struct("start_time", "song_id")).alias("_first"),
-        F.max(F.struct("start_time", "song_id")).alias("_last"))
+    w = Window.partitionBy(*key, "_chunk").orderBy(F.col("start_time"), F.col("song_id"))
+    marked = p.select(*key, "_chunk", "song_id", F.lead("song_id").over(w).alias("_next"),
+                      F.first("song_id").over(w).alias("_chunk_first"))
+    inner = marked.where(F.col("_next").isNotNull()).select(
+        F.col("song_id").alias("from_song_id"), F.col("_next").alias("to_song_id"))
+    lasts = marked.where(F.col("_next").isNull())
     wc = Window.partitionBy(*key).orderBy("_chunk")
-    cross = ends.select(F.col("_last.song_id").alias("from_song_id"),
-                        F.lead("_first").over(wc)["song_id"].alias("to_song_id")).where(
+    cross = lasts.select(F.col("song_id").alias("from_song_id"),
+                         F.lead("_chunk_first").over(wc).alias("to_song_id")).where(
         F.col("to_song_id").isNotNull())
     return inner.unionByName(cross).groupBy("from_song_id", "to_song_id").agg(
         F.count(F.lit(1)).alias("n"))
