@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.functions.text import agent_client, agent_platform, state_codes
 from playmart.functions.time import epoch_to_millis_ntz, epoch_to_second, utc_date, utc_month, \
     week_monday, weekday_sunday0
-from playmart.operators.dedup import first_by_order
+from playmart.operators.dedup import first_by_order, order_key
 from playmart.plans.star import PLAY_PAGE, plays
 
 
@@ -122,27 +122,27 @@ def session_summary(events: DataFrame) -> DataFrame:
                     ((F.col("_max") - F.col("_min")).cast("double") / 1000.0).alias("duration_s"))
 
 
-def user_levels(events: DataFrame) -> DataFrame:
-    """Each user's current level, as the user dimension keeps it."""
-    users = events.where(F.col("userId").isNotNull())
-    return first_by_order(users, ["userId"],
-                          [("ts", "desc"), "level", "firstName", "lastName", "gender"],
-                          ["level"])
-
-
 def user_activity_summary(events: DataFrame) -> DataFrame:
+    """Per-user activity in one aggregate over the distinct records.
+
+    The current level is picked in the same aggregate as the counts: the latest record under
+    the user dimension's order is the same whether or not repeats were removed.
+    """
     rows = events.where(F.col("userId").isNotNull()).distinct()
+    latest = F.min(F.struct(*order_key(
+        [("ts", "desc"), "level", "firstName", "lastName", "gender"]), F.col("level")))
     s = rows.groupBy("userId").agg(
         F.min("ts").alias("_first"), F.max("ts").alias("_last"),
         F.count_distinct("sessionId").alias("n_sessions"),
         F.count(F.when((F.col("page") == PLAY_PAGE) & F.col("ts").isNotNull(), 1))
         .alias("n_plays"),
         F.count(F.when(F.col("page") == "Thumbs Up", 1)).alias("n_thumbs_up"),
-        F.count(F.when(F.col("page") == "Thumbs Down", 1)).alias("n_thumbs_down"))
-    return s.join(user_levels(events), "userId").select(
+        F.count(F.when(F.col("page") == "Thumbs Down", 1)).alias("n_thumbs_down"),
+        latest.alias("_latest"))
+    return s.select(
         F.col("userId").alias("user_id"), epoch_to_millis_ntz("_first").alias("first_seen"),
         epoch_to_millis_ntz("_last").alias("last_seen"), "n_sessions", "n_plays",
-        "n_thumbs_up", "n_thumbs_down", "level")
+        "n_thumbs_up", "n_thumbs_down", F.col("_latest.level").alias("level"))
 
 
 CANCELLED = "Cancellation Confirmation"
@@ -181,20 +181,25 @@ def rolling_7day_active_users(events: DataFrame) -> DataFrame:
     """Distinct users over each 7-day window ending on a day with activity.
 
     Each distinct (user, day) pair is expanded to the seven windows it belongs to, so the
-    distinct count per window is an ordinary grouped aggregate.
+    distinct count per window is an ordinary grouped aggregate; the expansion's first position
+    marks the days that had activity themselves.
     """
     pairs = active_rows(events).select("userId", utc_date("ts").alias("d")).distinct()
-    days = pairs.select(F.col("d").alias("day")).distinct()
-    spread = pairs.select("userId", F.explode(F.sequence(F.col("d"), F.date_add("d", 6)))
-                          .alias("day"))
-    counts = spread.groupBy("day").agg(F.count_distinct("userId").alias("active_7d"))
-    return counts.join(days, "day", "left_semi")
+    spread = pairs.select("userId", F.posexplode(F.sequence(F.col("d"), F.date_add("d", 6)))
+                          .alias("_k", "day"))
+    counts = spread.groupBy("day").agg(F.count_distinct("userId").alias("active_7d"),
+                                       F.max(F.col("_k") == 0).alias("_active"))
+    return counts.where("_active").select("day", "active_7d")
 
 
 def new_vs_returning_users(events: DataFrame) -> DataFrame:
+    """Per day, active users seen for the first time and those seen before.
+
+    The window per user runs over distinct (user, day) pairs, at most one row per day of
+    history for any user, however active.
+    """
     pairs = active_rows(events).select("userId", utc_date("ts").alias("day")).distinct()
-    first = pairs.groupBy("userId").agg(F.min("day").alias("first_day"))
-    tagged = pairs.join(first, "userId")
+    tagged = pairs.withColumn("first_day", F.min("day").over(Window.partitionBy("userId")))
     return tagged.groupBy("day").agg(
         F.count(F.when(F.col("day") == F.col("first_day"), 1)).alias("new_users"),
         F.count(F.when(F.col("day") > F.col("first_day"), 1)).alias("returning_users"))
