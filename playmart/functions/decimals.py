@@ -9,7 +9,6 @@ two sides converted the same way compare exactly.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 FINE = "decimal(18,5)"
 WHOLE = "decimal(18,0)"

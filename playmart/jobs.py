@@ -445,3 +445,9 @@ def song_recommendations(spark, source_dir):
 
 def artist_location_clusters(spark, source_dir):
     return models.artist_location_clusters(_dim_artist(spark, source_dir))
+
+
+def monthly_artist_listeners(spark, source_dir):
+    """Monthly plays and estimated listeners per artist from daily listener sketches."""
+    return approx.monthly_artist_listeners(
+        approx.artist_daily_sketches(_fact_rows(spark, source_dir)))

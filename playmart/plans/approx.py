@@ -60,3 +60,20 @@ def approx_heavy_hitter_songs(fact: DataFrame, support: float = 0.01,
     threshold = ((support * n - err) + 0.9 * support * n) / 2
     return summary.where(F.col("count") >= F.lit(threshold)).select(
         F.col("item").alias("song_id"), F.col("count").cast("double").alias("plays_est"))
+
+
+def artist_daily_sketches(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per UTC day and artist: plays and an HLL sketch of listeners, a compact table that
+    answers distinct-listener questions over any range of days without the plays."""
+    f = fact.where(F.col("artist_id").isNotNull())
+    return f.groupBy(F.col("start_time").cast("date").alias("day"), "artist_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.hll_sketch_agg("user_id", lg_k).alias("listeners"))
+
+
+def monthly_artist_listeners(daily: DataFrame) -> DataFrame:
+    """Monthly plays and estimated distinct listeners per artist, rolled up from daily
+    sketches: sketch unions count a listener once across the days of the month."""
+    return daily.groupBy(F.date_format("day", "yyyy-MM").alias("month"), "artist_id").agg(
+        F.sum("plays").cast("bigint").alias("plays"),
+        F.hll_sketch_estimate(F.hll_union_agg("listeners")).cast("double")
+        .alias("listeners_est"))

@@ -123,3 +123,17 @@ def test_salted_pairs_equal_unsalted_pairs(spark, sf001):
     split = network.artist_coplay_pairs(fact, artists_per_task=2)
     whole = network.artist_coplay_pairs(fact, artists_per_task=10_000)
     assert sorted(split.collect()) == sorted(whole.collect())
+
+
+def test_monthly_listener_rollup_is_close_to_exact(spark, sf001):
+    fact = _fact_rows(spark, sf001)
+    got = {(r.month, r.artist_id): (r.plays, r.listeners_est) for r in
+           approx.monthly_artist_listeners(approx.artist_daily_sketches(fact)).collect()}
+    exact = (fact.where(F.col("artist_id").isNotNull())
+             .groupBy(F.date_format("start_time", "yyyy-MM").alias("month"), "artist_id")
+             .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("n"))
+             .collect())
+    assert len(exact) == len(got)
+    for r in exact:
+        plays, est = got[(r.month, r.artist_id)]
+        assert plays == r.plays and abs(est - r.n) <= 0.05 * r.n

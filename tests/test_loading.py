@@ -1,7 +1,6 @@
 """Strict JSON loading: framing, binding, conversion, widths and rejects, on rows built here."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.sources import json_records as jr
