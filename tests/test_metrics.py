@@ -1,4 +1,5 @@
-"""Engagement, quality, history and network jobs compared with reference SQL at sf0.01."""
+"""Engagement, quality, history and network jobs compared with reference SQL at sf0.01 and on
+the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
@@ -6,7 +7,7 @@ from playmart import jobs
 from playmart.plans import engagement_sql as e
 from playmart.plans import quality_sql as q
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
-from tests.conftest import duck_for
+from tests.conftest import duck_for, scale_dir
 
 CASES = [
     ("listening_time_by_level", e.LISTENING_TIME_BY_LEVEL_SQL),
@@ -42,7 +43,9 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
-    df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(rows_of_spark(df), rows_of_duck(duck_for(sf001), sql))
+def test_matches_reference_sql(spark, name, sql, scale):
+    source = scale_dir(scale)
+    df = getattr(jobs, name)(spark, source)
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck_for(source), sql))
