@@ -38,8 +38,3 @@ def first_by_order(df: DataFrame, key: Sequence[str], order: Sequence[str | tupl
     fields = order_key(order) + [F.col(c).alias(f"_k{i}") for i, c in enumerate(keep)]
     picked = df.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_pick"))
     return picked.select(*key, *[F.col(f"_pick._k{i}").alias(c) for i, c in enumerate(keep)])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row deduplication; nulls compare equal."""
-    return df.distinct()

@@ -18,11 +18,20 @@ def top_k(df: DataFrame, k: int, by: Sequence[Column]) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, by: Sequence[Column],
-                    rank_col: str = "rank") -> DataFrame:
+                    rank_col: str = "rank", spread_by: str | None = None,
+                    buckets: int = 64) -> DataFrame:
     """The first ``k`` rows of every group under ``by``, numbered 1..k in ``rank_col``.
 
-    Use it on pre-aggregated rows (one per group and item), where groups are small.
+    With ``spread_by``, rows are first cut to ``k`` inside ``buckets`` hash buckets of that
+    column within each group, so no window task ever holds a whole large group; the final
+    ranking sees at most ``k`` rows per bucket. ``by`` must order rows totally (end it with a
+    unique column) for the result to be deterministic.
     """
+    if spread_by:
+        salted = df.withColumn("_b", F.pmod(F.xxhash64(spread_by), F.lit(buckets)))
+        w1 = Window.partitionBy(*group, "_b").orderBy(*by)
+        df = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k) \
+            .drop("_b", "_r")
     w = Window.partitionBy(*group).orderBy(*by)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .where(F.col(rank_col) <= k))

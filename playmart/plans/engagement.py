@@ -15,6 +15,7 @@ from playmart.functions.text import agent_client, agent_platform, state_codes
 from playmart.functions.time import epoch_to_millis_ntz, epoch_to_second, utc_date, utc_month, \
     week_monday, weekday_sunday0
 from playmart.operators.dedup import first_by_order, order_key
+from playmart.operators.topk import top_k_per_group
 from playmart.plans.star import PLAY_PAGE, plays
 
 
@@ -236,22 +237,17 @@ def release_decade_share(fact: DataFrame, songs: DataFrame) -> DataFrame:
     return per_decade.select("decade", "plays", _share(per_decade).alias("share"))
 
 
-def top_songs_per_week(fact: DataFrame, songs: DataFrame, k: int = 10,
-                       salt_buckets: int = 64) -> DataFrame:
+def top_songs_per_week(fact: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played songs of each Monday-started week (ties by song id).
 
-    Per-week candidates are cut to ``k`` inside hash buckets of the song id first, so no single
-    window task ever holds every song of a week; the final ranking sees ``k`` rows per bucket.
+    Plays are counted per (week, song) first; the ranking spreads each week over hash buckets
+    of the song id, so no single window task holds every song of a week.
     """
     per = fact.where(F.col("song_id").isNotNull()).groupBy(
         week_monday("start_time").alias("week_start"), "song_id").agg(_rows().alias("plays"))
-    order = [F.col("plays").desc(), F.col("song_id").asc()]
-    salted = per.withColumn("_b", F.pmod(F.xxhash64("song_id"), F.lit(salt_buckets)))
-    w1 = Window.partitionBy("week_start", "_b").orderBy(*order)
-    cut = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
-    w2 = Window.partitionBy("week_start").orderBy(*order)
-    ranked = cut.withColumn("rank", F.row_number().over(w2).cast("int")).where(
-        F.col("rank") <= k)
+    ranked = top_k_per_group(per, ["week_start"], k,
+                             [F.col("plays").desc(), F.col("song_id").asc()],
+                             spread_by="song_id")
     titles = songs.select(F.col("id").alias("song_id"), "title")
     return ranked.join(titles, "song_id", "left").select(
         "week_start", "rank", "song_id", "title", "plays")
