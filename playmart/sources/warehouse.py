@@ -33,7 +33,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self.buckets = buckets
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
     def _q(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
