@@ -13,8 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -88,20 +88,46 @@ def song_rejects(raw: RawInputs) -> DataFrame:
     return jr.rejected(bound_songs(raw), ["path", "body"])
 
 
+def _written(spark, path: str, spec: schemas.TableSpec) -> DataFrame:
+    """Rows written under ``path``, or no rows if the load produced none of this outcome."""
+    try:
+        return spark.read.schema(spec.schema()).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], spec.schema())
+
+
 def _load_one(wh: Warehouse, bound: DataFrame, spec, reject_spec, keep, max_rejects,
               append: bool) -> tuple[int, int]:
-    bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = bound.agg(F.count(F.when(F.col("_reason").isNull(), 1)).alias("ok"),
-                           F.count("_reason").alias("bad")).first()
-        if max_rejects is not None and counts.bad > max_rejects:
-            raise TooManyRejects(f"{spec.name}: {counts.bad} records refused, limit {max_rejects}")
-        rows = jr.accepted(bound, spec)
-        (wh.append if append else wh.replace)(spec, rows)
-        (wh.append if append else wh.replace)(reject_spec, jr.rejected(bound, keep))
-        return counts.ok, counts.bad
-    finally:
-        bound.unpersist()
+    """Parse once, write once, publish only if the rejects are within the limit.
+
+    Every record is written in a single pass into an unpublished load folder, split by outcome
+    (accepted rows with their typed columns, refused ones with their raw text and reason).
+    Counts come from the written files. Over the limit, nothing is published and the staging
+    table keeps its previous content; otherwise the accepted files become the new staging
+    version as they are, without a copy.
+    """
+    spark = wh.spark
+    area = wh.scratch_path(spec.name)
+    reason = F.col("_reason")
+    outcome = F.when(reason.isNull(), "accepted").otherwise("rejected").alias("_outcome")
+    raw = [F.when(reason.isNotNull(), F.col(c)).alias(c) for c in keep]
+    (bound.select(*spec.names, *raw, reason.alias("reason"), outcome)
+     .write.partitionBy("_outcome").parquet(area))
+    ok_rows = _written(spark, f"{area}/_outcome=accepted", spec)
+    bad_rows = _written(spark, f"{area}/_outcome=rejected", reject_spec)
+    n_ok, n_bad = ok_rows.count(), bad_rows.count()
+    if max_rejects is not None and n_bad > max_rejects:
+        raise TooManyRejects(f"{spec.name}: {n_bad} records refused, limit {max_rejects}")
+    if append:
+        wh.append(spec, ok_rows)
+        wh.append(reject_spec, bad_rows)
+    else:
+        for sp, rows, part in ((spec, ok_rows, "accepted"), (reject_spec, bad_rows, "rejected")):
+            if rows.isEmpty():
+                wh.replace(sp, rows)
+            else:
+                wh.adopt(sp, f"{area}/_outcome={part}")
+    return n_ok, n_bad
 
 
 def load_events(wh: Warehouse, raw: RawInputs, literal: bool = False,

@@ -88,6 +88,21 @@ class Warehouse:
         """Write ``df`` as the whole new content of the table, then switch to it."""
         self._point(spec.name, self._write_version(df, spec))
 
+    def adopt(self, spec: TableSpec, path: str) -> None:
+        """Publish Parquet files already written at ``path`` as the table's new version.
+
+        The files may hold more columns than the spec; the table reads only the spec's. Used to
+        publish a load's output without copying it.
+        """
+        version = f"{spec.name}__v{uuid.uuid4().hex[:12]}"
+        self.spark.sql(f"CREATE TABLE {self._q(version)} ({spec.ddl()}) USING parquet "
+                       f"LOCATION '{path}'")
+        self._point(spec.name, version)
+
+    def scratch_path(self, purpose: str) -> str:
+        """A new folder under the warehouse root for files not yet published."""
+        return f"{self.root}/_loads/{purpose}-{uuid.uuid4().hex[:12]}"
+
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Append rows to the table's current version, binding columns by position."""
         self.create_empty(spec)
