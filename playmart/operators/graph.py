@@ -42,10 +42,12 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     n = nodes.count()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     for i in range(1, max_iter + 1):
+        # Every node of an undirected graph has an incoming edge, so the contributions reach
+        # every node and no join back to the node list is needed.
         contrib = ranks.join(links, ranks["node"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_c"))
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", ((1.0 - damping) / n + damping * F.coalesce("_c", F.lit(0.0))).alias("rank"))
+        new = contrib.select(F.col("dst").alias("node"),
+                             ((1.0 - damping) / n + damping * F.col("_c")).alias("rank"))
         if i % checkpoint_every == 0 or i == max_iter:
             new = new.checkpoint()
             delta = new.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
