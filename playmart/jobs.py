@@ -52,7 +52,7 @@ def build_fact_songplay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_fact_songplay_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The song-play fact as the original SQL computes it, stored sorted by id."""
+    """The song-play fact under the literal profile, stored sorted by id."""
     return _stored(spark, schemas.fact_songplay(), _fact(spark, source_dir, LITERAL))
 
 

@@ -65,7 +65,7 @@ def avg_plays_per_weekday(fact: DataFrame) -> DataFrame:
 
 
 def avg_plays_per_weekday_literal(fact: DataFrame, times: DataFrame) -> DataFrame:
-    """The original weekday average: fact joined to ``dim_time`` on the exact second, plays
+    """The literal weekday average: fact joined to ``dim_time`` on the exact second, plays
     divided by the distinct day-of-month numbers, so the 4th of two months counts once."""
     per_second = fact.groupBy("start_time").agg(F.count(F.lit(1)).alias("_n"))
     joined = per_second.join(times.select("start_time", "weekday", "day"), "start_time")

@@ -4,7 +4,7 @@
 name, checks every record and writes the two staging tables plus a quarantine of rejects.
 ``run_etl`` then builds the fact and four dimensions from staging and stores them. Under the
 corrected profile every table is replaced atomically, so a rerun, or a restart after a stop,
-gives exactly the tables of one clean run; the literal profile appends, as the original job did,
+gives exactly the tables of one clean run; the literal profile appends, like plain SQL inserts,
 so a rerun without a reset doubles every table while fact ids stay unique.
 """
 
@@ -211,7 +211,7 @@ def run_etl(wh: Warehouse, raw: RawInputs, profile: str = schemas.CORRECTED,
 
 
 def run_twice_appending(wh: Warehouse, raw: RawInputs) -> DataFrame:
-    """The original job's rerun: reset, then two literal runs that both append."""
+    """A rerun without a reset: reset once, then two literal runs that both append."""
     reset_warehouse(wh, literal=True)
     run_etl(wh, raw, schemas.LITERAL, append=True, max_rejects=None)
     return run_etl(wh, raw, schemas.LITERAL, append=True, max_rejects=None)

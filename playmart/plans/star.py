@@ -3,7 +3,7 @@
 ``events`` has the staging_events columns and ``songs`` the staging_songs columns (see
 ``playmart.schemas``). Under the corrected profile every dimension has one row per key and a
 play links to one catalogue record; the literal profile keeps the whole-row ``DISTINCT``
-semantics of the original SQL, where a key can repeat.
+semantics of plain SQL ``DISTINCT`` inserts, where a key can repeat.
 """
 
 from __future__ import annotations
