@@ -45,6 +45,7 @@ def test_replace_is_atomic_and_reread(spark, tmp_path):
     spec = schemas.dim_user()
     rows = spark.createDataFrame([(1, "a", "b", "F", "free")], spec.schema())
     wh.replace(spec, rows)
+    # Made up for the test: a write that fails part-way, as a stopped job would.
     broken = spark.createDataFrame([(2, "c", "d", "M", "paid")], spec.schema()).withColumn(
         "id", F.raise_error(F.lit("stopped during the write")).cast("int"))
     with pytest.raises(Exception):

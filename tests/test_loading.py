@@ -22,6 +22,7 @@ def _bind(spark, lines):
 
 
 def test_numbers_strings_and_blanks(spark):
+    # Made up for the test: events with numbers as text, blanks and empty values.
     lines = [
         _line(userId="39", ts=1, itemInSession="7", length="200.123456", method="PUT"),
         _line(userId=39, ts="2", length=158.12067, gender="F"),
@@ -38,6 +39,7 @@ def test_numbers_strings_and_blanks(spark):
 
 
 def test_reject_reasons_in_order(spark):
+    # Made up for the test: deliberately broken or invalid log lines.
     lines = [
         '{"userId": "1", "ts": 5',                            # cut off
         '{"ts": 1}{"ts": 2}',                                 # two objects run together
@@ -76,6 +78,7 @@ def test_nested_manifest_path(spark):
 
 
 def test_pretty_printed_song_file_is_one_record(spark):
+    # Made up for the test: one pretty-printed song file and one with a bad value.
     body = '{\n  "num_songs": 1,\n  "song_id": "SO1",\n  "title": "A",\n  "duration": "200.5",\n' \
            '  "year": "1998",\n  "track_id": "TR1"\n}'
     bad = '{"num_songs": "one", "song_id": "SO2", "title": "B", "duration": 1, "year": 1}'
