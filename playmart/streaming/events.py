@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart import schemas
 from playmart.functions.time import epoch_to_millis_ntz
 from playmart.plans.etl import merge_user_state, user_state
+from playmart.session import ensure_checkpoint_dir
 from playmart.plans.star import PLAY_PAGE
 from playmart.sources import json_records as jr
 from playmart.sources.warehouse import Warehouse
@@ -146,20 +148,44 @@ def distinct_events(events: DataFrame, late: str = LATE_TOLERANCE) -> DataFrame:
     return timed.select(*cols).unionByName(untimed.select(*cols))
 
 
-def user_merge_batches(wh: Warehouse):
-    """A ``foreachBatch`` merge of each micro-batch into the stored user state and dimension.
+def user_merge_batches(wh: Warehouse, buckets: int = 64):
+    """A ``foreachBatch`` merge of each micro-batch into the user state and dimension.
 
-    The merge keeps, per user, the better of the stored and the new latest event, so replaying
-    a micro-batch after a restart changes nothing.
+    The state (each user's latest event time and attributes) is stored partitioned into
+    ``buckets`` hash buckets of the user id. A micro-batch reads only the buckets its users fall
+    in, merges them, and overwrites just those buckets (dynamic partition overwrite), so the
+    cost of a batch follows the batch, not the whole dimension. The merge keeps, per user, the
+    better of the stored and the new latest event, so replaying a micro-batch after a restart,
+    or after a write that stopped part-way, changes nothing. ``dim_user`` is a view of the
+    state without the event time.
     """
-    state_spec = schemas.TableSpec(
-        "dim_user_state", (("id", "int"), ("ts", "bigint"), ("first_name", "string"),
-                           ("last_name", "string"), ("gender", "string"), ("level", "string")),
-        key=("id",), sort_by=("id",))
-    wh.create_empty(state_spec)
+    spark = wh.spark
+    state_path = f"{wh.root}/dim_user_state"
+    spec = schemas.dim_user()
+    state_schema = ("id int, ts bigint, first_name string, last_name string, gender string, "
+                    "level string, _bucket int")
+    ensure_checkpoint_dir(spark)
+
+    def bucket_of(c: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_user_state(wh.table("dim_user_state"), user_state(batch))
-        wh.replace(state_spec, merged)
-        wh.replace(schemas.dim_user(), wh.table("dim_user_state").drop("ts"))
+        fresh = user_state(batch).withColumn("_bucket", bucket_of("id"))
+        try:
+            stored = spark.read.schema(state_schema).parquet(state_path)
+        except AnalysisException:
+            stored = spark.createDataFrame([], state_schema)
+        touched = fresh.select("_bucket").distinct()
+        # At most `buckets` rows, so the broadcast has a fixed bound.
+        stored = stored.join(F.broadcast(touched), "_bucket")
+        merged = merge_user_state(stored.drop("_bucket"), fresh.drop("_bucket"))
+        # Cut the lineage to the state files before overwriting their buckets.
+        merged = merged.withColumn("_bucket", bucket_of("id")).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(state_path))
+        publish()
+
+    def publish() -> None:
+        wh.spark.sql(f"CREATE OR REPLACE VIEW {wh._q(spec.name)} AS SELECT "
+                     f"{', '.join(spec.names)} FROM parquet.`{state_path}`")
     return merge
