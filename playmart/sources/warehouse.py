@@ -99,6 +99,13 @@ class Warehouse:
                        f"LOCATION '{path}'")
         self._point(spec.name, version)
 
+    def publish_files(self, spec: TableSpec, path: str) -> None:
+        """Make the table's public name a view of the Parquet dataset at ``path`` (read at each
+        query, so later writes there are seen), showing only the spec's columns."""
+        cols = ", ".join(f"`{c}`" for c in spec.names)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._q(spec.name)} AS SELECT {cols} "
+                       f"FROM parquet.`{path}`")
+
     def scratch_path(self, purpose: str) -> str:
         """A new folder under the warehouse root for files not yet published."""
         return f"{self.root}/_loads/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -183,9 +183,5 @@ def user_merge_batches(wh: Warehouse, buckets: int = 64):
         merged = merged.withColumn("_bucket", bucket_of("id")).checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(state_path))
-        publish()
-
-    def publish() -> None:
-        wh.spark.sql(f"CREATE OR REPLACE VIEW {wh._q(spec.name)} AS SELECT "
-                     f"{', '.join(spec.names)} FROM parquet.`{state_path}`")
+        wh.publish_files(spec, state_path)
     return merge
