@@ -451,3 +451,8 @@ def monthly_artist_listeners(spark, source_dir):
     """Monthly plays and estimated listeners per artist from daily listener sketches."""
     return approx.monthly_artist_listeners(
         approx.artist_daily_sketches(_fact_rows(spark, source_dir)))
+
+
+def session_gap_distribution(spark, source_dir):
+    """Distribution of pauses between a user's consecutive events, in minute bins."""
+    return engagement.session_gap_distribution(_events(spark, source_dir))

@@ -263,3 +263,35 @@ def favourite_artist_per_user(fact: DataFrame, artists: DataFrame) -> DataFrame:
     return best.join(totals, "user_id").join(names, "artist_id", "left").select(
         "user_id", "artist_id", "artist_name", "plays",
         (F.col("plays").cast("double") / F.col("_total").cast("double")).alias("share"))
+
+
+# Lower edges, in minutes, of the inactivity-gap bins; the last bin is open-ended.
+GAP_BINS_MINUTES = [0, 1, 5, 15, 30, 60, 120, 360, 1440]
+
+
+def session_gap_distribution(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """How long users pause between consecutive events, binned in minutes.
+
+    Gaps are taken between a user's consecutive distinct event times. They are found inside
+    (user, hour) chunks and, for the gap across a chunk border, from each chunk's first and
+    last time, so a very active user is spread over many window tasks. Rows: ``bin_start``,
+    ``bin_end`` (null for the last, open bin), ``gaps`` and ``share`` of all gaps.
+    """
+    times = active_rows(events).select("userId", "ts").distinct().withColumn(
+        "_chunk", F.floor(F.col("ts") / chunk_ms))
+    w = Window.partitionBy("userId", "_chunk").orderBy("ts")
+    inner = times.select((F.col("ts") - F.lag("ts").over(w)).alias("gap_ms"))
+    ends = times.groupBy("userId", "_chunk").agg(F.min("ts").alias("_first"),
+                                                 F.max("ts").alias("_last"))
+    wc = Window.partitionBy("userId").orderBy("_chunk")
+    cross = ends.select((F.col("_first") - F.lag("_last").over(wc)).alias("gap_ms"))
+    gaps = inner.unionByName(cross).where(F.col("gap_ms").isNotNull())
+    minutes = F.col("gap_ms") / 60_000.0
+    start = F.lit(None).cast("int")
+    for lo in GAP_BINS_MINUTES:  # the last matching (largest) lower edge wins
+        start = F.when(minutes >= lo, F.lit(lo)).otherwise(start)
+    upper = F.create_map(*[F.lit(x) for lo, hi in zip(GAP_BINS_MINUTES, GAP_BINS_MINUTES[1:])
+                           for x in (lo, hi)])
+    binned = gaps.groupBy(start.alias("bin_start")).agg(_rows().alias("gaps"))
+    return binned.select("bin_start", upper[F.col("bin_start")].cast("int").alias("bin_end"),
+                         "gaps", _share(binned, "gaps").alias("share"))

@@ -49,3 +49,21 @@ def test_matches_reference_sql(spark, name, sql, scale):
     source = scale_dir(scale)
     df = getattr(jobs, name)(spark, source)
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck_for(source), sql))
+
+
+def test_session_gaps_equal_a_brute_force_count(spark, sf001):
+    import bisect
+
+    from playmart.plans.engagement import GAP_BINS_MINUTES
+    from playmart.sources.tables import read_source, typed_events
+    ev = typed_events(read_source(spark, sf001, "log_events"))
+    pdf = (ev.where("ts IS NOT NULL AND userId IS NOT NULL").select("userId", "ts").distinct()
+           .toPandas().sort_values(["userId", "ts"]))
+    want = {}
+    for _, g in pdf.groupby("userId"):
+        ts = list(g.ts)
+        for a, b in zip(ts, ts[1:]):
+            lo = GAP_BINS_MINUTES[bisect.bisect_right(GAP_BINS_MINUTES, (b - a) / 60000.0) - 1]
+            want[lo] = want.get(lo, 0) + 1
+    got = {r.bin_start: r.gaps for r in jobs.session_gap_distribution(spark, sf001).collect()}
+    assert got == want
