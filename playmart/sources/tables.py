@@ -16,10 +16,30 @@ from playmart.functions.decimals import for_profile
 
 SOURCE_TABLES = ("log_events", "log_lines", "log_jsonpaths", "song_records", "song_files")
 
+# Declared schemas of the source tables, as the values arrive (ids as text, measures as
+# doubles). Supplying them skips schema inference and fails fast on a changed source.
+SOURCE_SCHEMAS = {
+    "log_events": "artist string, auth string, firstName string, gender string, "
+                  "itemInSession bigint, lastName string, length double, level string, "
+                  "location string, method string, page string, registration double, "
+                  "sessionId bigint, song string, status bigint, ts bigint, userAgent string, "
+                  "userId string",
+    "song_records": "num_songs bigint, artist_id string, artist_latitude double, "
+                    "artist_longitude double, artist_location string, artist_name string, "
+                    "song_id string, title string, duration double, year bigint",
+    "log_lines": "path string, line_no bigint, line string",
+    "log_jsonpaths": "pos bigint, json_path string",
+    "song_files": "path string, body string",
+}
+
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one source table stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """Read one source table stored as ``<source_dir>/<name>.parquet`` with its declared
+    schema."""
+    reader = spark.read
+    if name in SOURCE_SCHEMAS:
+        reader = reader.schema(SOURCE_SCHEMAS[name])
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 def user_id(c) -> F.Column:
