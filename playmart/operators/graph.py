@@ -27,7 +27,8 @@ def symmetric(edges: DataFrame, src: str = "src", dst: str = "dst",
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                       max_iter: int = 500, checkpoint_every: int = 10) -> DataFrame:
     """PageRank of an undirected weighted graph given as ``src, dst, weight`` (one row per
-    edge). Returns ``node, rank``; ranks sum to 1.
+    edge). Returns ``node, rank``; ranks sum to 1. Ranks that still change after ``max_iter``
+    iterations are an error, never a result.
 
     ``rank(v) = (1 - d) / N + d * sum_u rank(u) * w(u, v) / W(u)`` where ``W(u)`` is the total
     edge weight of ``u``; iterates until the total absolute change is below ``tol``.
@@ -40,52 +41,64 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
         "src", "dst", (F.col("weight") / F.col("_w")).alias("_p")).checkpoint()
     nodes = links.select(F.col("src").alias("node")).distinct().checkpoint()
     n = nodes.count()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    for i in range(1, max_iter + 1):
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+
+    def step(ranks: DataFrame) -> DataFrame:
         # Every node of an undirected graph has an incoming edge, so the contributions reach
         # every node and no join back to the node list is needed.
         contrib = ranks.join(links, ranks["node"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_c"))
-        new = contrib.select(F.col("dst").alias("node"),
-                             ((1.0 - damping) / n + damping * F.col("_c")).alias("rank"))
-        if i % checkpoint_every == 0 or i == max_iter:
-            new = new.checkpoint()
-            delta = new.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
-                F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            ranks = new
-            if delta is not None and delta < tol:
-                break
+        return contrib.select(F.col("dst").alias("node"),
+                              ((1.0 - damping) / n + damping * F.col("_c")).alias("rank"))
+
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    for i in range(1, max_iter + 1):
+        if i % checkpoint_every and i < max_iter:
+            ranks = step(ranks)
             continue
-        ranks = new
-    return ranks
+        # The ranks before this step are checkpointed too, so comparing them does not repeat
+        # the steps since the last checkpoint.
+        before = ranks.checkpoint()
+        ranks = step(before).checkpoint()
+        delta = ranks.join(before.withColumnRenamed("rank", "_old"), "node").agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        if delta < tol:
+            return ranks
+    raise RuntimeError(f"PageRank still changes by {delta:g} after {max_iter} iterations; "
+                       "raise max_iter or tol, or lower the damping")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint_every: int = 5, max_iter: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Smallest node id reachable from each node: ``node, component``.
 
-    Label propagation: every node takes the smallest label among itself and its neighbours
-    until no label changes. The number of rounds is bounded by the graph's diameter.
+    Alternates two rewrites of the edge set until it no longer changes: every node hands its
+    larger neighbours to its smallest neighbour, then every node hands its smaller neighbours
+    and itself to the smallest of them. Both keep what is connected, and the edges end as one
+    star around the smallest node of each component. The number of rounds grows with the
+    logarithm of the longest path, so there is no limit on rounds that could leave a component
+    unfinished. Edges with a null end are ignored; a self-loop makes a component of its own.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = symmetric(edges, src, dst, None).select(F.col(src).alias("src"),
-                                                   F.col(dst).alias("dst")).checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint()
-    for i in range(1, max_iter + 1):
-        offered = labels.join(both, labels["node"] == both["src"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("_offer"))
-        best = offered.groupBy("node").agg(F.min("_offer").alias("_min"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("_min", "label")).alias("label"))
-        if i % checkpoint_every == 0:
-            new = new.checkpoint()
-            changed = new.join(labels.withColumnRenamed("label", "_old"), "node") \
-                .where(F.col("label") != F.col("_old")).limit(1).count()
-            labels = new
-            if changed == 0:
-                break
-            continue
-        labels = new
-    return labels.withColumnRenamed("label", "component")
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna().checkpoint()
+    loops = given.where("u = v").select(F.col("u").alias("node"), F.col("v").alias("component"))
+    stars = given.where("u <> v").select(F.greatest("u", "v").alias("u"),
+                                         F.least("u", "v").alias("v"))
+    state = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        larger = both.where("v > u").join(least, "u").select(
+            F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        handed = larger.join(least, "u")
+        stars = (handed.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(handed.select("u", F.col("m").alias("v"))).distinct().checkpoint())
+        now = stars.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    found = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = stars.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return (found.unionByName(centres).unionByName(loops)
+            .groupBy("node").agg(F.min("component").alias("component")))

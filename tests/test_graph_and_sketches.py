@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playmart import jobs
@@ -60,10 +61,23 @@ def test_connected_components_match_union_find(spark):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.node: r.component for r in connected_components(df, checkpoint_every=2).collect()}
+    got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {v: find(v) for v in got} and len(got) == 9
 
 
+def test_a_long_path_is_one_component(spark):
+    path = [(i, i + 1) for i in range(1, 60)] + [(100, 100), (201, 200), (None, 7)]
+    df = spark.createDataFrame(path, "src long, dst long")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 200: 200, 201: 200}
+
+
+def test_unfinished_ranks_are_an_error(spark):
+    df = spark.createDataFrame(_random_graph(), "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="still changes"):
+        weighted_pagerank(df, max_iter=2)
+
+
 def _fact_rows(spark, d):
     ev = typed_events(read_source(spark, d, "log_events"))
     so = typed_songs(read_source(spark, d, "song_records"))
