@@ -1,4 +1,4 @@
-"""Clusters of similar items that share buckets, without comparing all pairs of a bucket.
+"""Clusters of similar sets that share buckets, without comparing all pairs of a bucket.
 
 Similar items meet in buckets, and a group of a million copies fills buckets of a million
 items. What is wanted are the clusters, so most of their pairs tell nothing new. The work goes in
@@ -6,60 +6,118 @@ two steps, and together they find the same clusters as comparing all pairs would
 
 1. Every item is compared with a few pivots, the smallest items of its buckets. What is confirmed
    is merged into clusters. A group of copies collapses here, with work linear in its size.
-2. In every bucket that still holds several clusters, the items outside its largest cluster are
-   compared with all its items of other clusters. A pair of the largest cluster needs no look.
+2. Buckets that still hold several clusters are joined to families. The items outside a family's
+   largest cluster are compared with all of the family's items, in tiles of bounded size, and a
+   tile returns at most one link from an item to each other cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components
 
-PIVOTS = 3
+PIVOTS, TILE = 3, 400
+
+
+def _overlapping(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("x"), batch.column("y")):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(100 * both >= percent * (len(x) + len(y) - both))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def overlapping_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets overlap by ``percent`` of their union."""
+    x = sets.select(F.col("node").alias("a"), F.col("hashes").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("hashes").alias("y"))
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
+        partial(_overlapping, percent=percent), "a binary, b binary")
+
+
+def _compare_tile(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
+    """Links from the items on the left to clusters of the items on the right."""
+    found = []
+    if left.num_rows and right.num_rows:
+        nodes, clusters = right["node"].to_pylist(), right["component"].to_pylist()
+        blobs = right["hashes"].to_pylist()
+        values = np.frombuffer(b"".join(blobs), np.uint64)
+        sizes = np.array([len(b) // 8 for b in blobs])
+        begin = np.cumsum(sizes) - sizes
+        for node, own, blob in zip(*(left[c].to_pylist() for c in ("node", "component", "hashes"))):
+            mine = np.frombuffer(blob, np.uint64)
+            at = np.minimum(np.searchsorted(mine, values), len(mine) - 1)
+            both = np.add.reduceat((mine[at] == values).astype(np.int64), begin)
+            linked = np.flatnonzero(100 * both >= percent * (len(mine) + sizes - both))
+            found += {clusters[i]: (node, nodes[i]) for i in linked if clusters[i] != own}.values()
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _spread(rows: DataFrame, own: str, others: str, count: str) -> DataFrame:
+    """Puts each row in one tile row of its own and in all of the other side's."""
+    return (rows.withColumn(own, F.pmod(F.xxhash64("node"), F.ceil(F.col(f"n_{own}") / TILE)))
+            .withColumn(others, F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE) - 1)))
+            .select("family", "i", "j", "node", "component", "hashes"))
 
 
 def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], limit: int,
-             confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Clusters of linked items: ``node, component``; items without a link are left out.
+             sets: DataFrame, percent: int) -> DataFrame:
+    """Clusters of items whose sets overlap by ``percent``: ``node, component``. Items without a
+    link may be left out.
 
     ``members`` has ``bucket, node, about``, a row for each bucket an item lies in; ``about`` is a
     small struct, the same for all rows of a node. ``distance`` estimates from two such structs
-    how far two items are apart; pairs beyond ``limit`` are no candidates. ``confirm`` takes
-    pairs ``a, b`` of nodes and returns those that are truly linked.
+    how far two items are apart; pivots beyond ``limit`` are not tried. ``sets`` has ``node`` and
+    ``hashes``, the item's sorted distinct 64-bit hashes as bytes. Nodes are binary.
     """
     members = members.checkpoint()
     pivots = members.groupBy("bucket").agg(
         F.min(F.struct("node", "about")).alias("p"), F.count("node").alias("n")).where("n > 1")
-    apart = distance(F.col("p.about"), F.col("about"))
-    near = (members.join(pivots, "bucket")
-            .where((F.col("node") != F.col("p.node")) & (apart <= limit))
-            .groupBy("node").agg(F.collect_set(F.struct(apart.alias("d"), F.col("p.node")
-                                                        .alias("a"))).alias("found")))
-    first = near.select(
-        F.explode(F.slice(F.array_sort("found"), 1, PIVOTS)).alias("f"), F.col("node").alias("b"))
-    links = confirm(first.select("f.a", "b")).checkpoint()
+    met = members.join(pivots, "bucket").where(F.col("node") != F.col("p.node")).select(
+        "bucket", "node", F.col("p.node").alias("pivot"),
+        distance(F.col("p.about"), F.col("about")).alias("d")).checkpoint()
+    first = (met.where(F.col("d") <= limit).groupBy("node")
+             .agg(F.array_sort(F.collect_set(F.struct("d", "pivot"))).alias("found"))
+             .select(F.explode(F.slice("found", 1, PIVOTS)).alias("f"), F.col("node").alias("b")))
+    links = overlapping_pairs(first.select(F.col("f.pivot").alias("a"), "b"), sets,
+                              percent).checkpoint()
     merged = connected_components(links, "a", "b").checkpoint()
 
-    labelled = members.join(merged, "node", "left").select(
-        "bucket", "node", "about", F.coalesce("component", "node").alias("component"))
-    sizes = labelled.groupBy("bucket", "component").agg(F.count("node").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.count("component").alias("parts")).where("parts > 1").drop("parts")
-    open_rows = labelled.join(mixed, "bucket").checkpoint()
-    left = open_rows.where("component <> largest").select(
-        "bucket", *[F.col(c).alias(f"{c}_") for c in ("node", "about", "component")])
-    rest = left.join(open_rows, (left["bucket"] == open_rows["bucket"])
-                     & (F.col("component_") != F.col("component"))
-                     & (distance(F.col("about_"), F.col("about")) <= limit))
-    rest = rest.select(F.least("node", "node_").alias("a"),
-                       F.greatest("node", "node_").alias("b")).distinct()
-    late = confirm(rest).checkpoint()
+    def labelled(rows: DataFrame, node: str, label: str) -> DataFrame:
+        names = merged.select(F.col("node").alias("_n"), F.col("component").alias("_c"))
+        return rows.join(names, F.col(node) == F.col("_n"), "left").withColumn(
+            label, F.coalesce("_c", node)).drop("_n", "_c")
+
+    # A bucket is settled when all its items are in its pivot's cluster.
+    sides = labelled(labelled(met.select("bucket", "node", "pivot"), "node", "x"), "pivot", "y")
+    unsettled = sides.where("x <> y").select("x", "y").distinct().checkpoint()
+    if unsettled.isEmpty():
+        return merged
+    families = connected_components(unsettled, "x", "y").select(
+        F.col("node").alias("component"), F.col("component").alias("family"))
+    nodes = labelled(members.select("node").distinct(), "node", "component").join(
+        families, "component").checkpoint()
+    sizes = nodes.groupBy("family", "component").agg(F.count("node").alias("n"))
+    largest = sizes.groupBy("family").agg(
+        F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n_j")).select(
+        "family", "n_j", F.col("top.component").alias("largest"),
+        (F.col("n_j") - F.col("top.n")).alias("n_i"))
+    filled = nodes.join(largest, "family").join(sets, "node").checkpoint()
+    outside = _spread(filled.where("component <> largest"), "i", "j", "n_j")
+    inside = _spread(filled, "j", "i", "n_i")
+    key = ["family", "i", "j"]
+    late = outside.groupBy(*key).cogroup(inside.groupBy(*key)).applyInArrow(
+        lambda left, right: _compare_tile(left, right, percent), "a binary, b binary").checkpoint()
     if late.isEmpty():
         return merged
-    return connected_components(links.select("a", "b").unionByName(late.select("a", "b")),
-                                "a", "b")
+    return connected_components(links.unionByName(late), "a", "b")

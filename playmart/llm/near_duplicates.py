@@ -87,26 +87,6 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                  pa.array(sets, pa.binary())], names=["class", "hashes"])
 
 
-def _overlapping(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= percent * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def confirm_overlap(pairs: DataFrame, sets: DataFrame, percent: int, kind: str = "binary"
-                    ) -> DataFrame:
-    """The pairs ``a, b`` whose sets overlap by ``percent`` of their union. ``sets`` has ``node``
-    and ``hashes``, the sorted distinct 64-bit hashes as bytes."""
-    x = sets.select(F.col("node").alias("a"), F.col("hashes").alias("x"))
-    y = sets.select(F.col("node").alias("b"), F.col("hashes").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
-        partial(_overlapping, percent=percent), f"a {kind}, b {kind}")
-
-
 def bits_apart(a: Column, b: Column, words: int = COORDINATES // 32) -> Column:
     """In how many coordinates two documents' two-bit values differ."""
     def one(i: int) -> Column:
@@ -159,8 +139,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
         fits = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
         return F.when(fits, bits_apart(a, b))
 
-    groups = clusters(members, distance, MOST_DIFFERENT,
-                      partial(confirm_overlap, sets=sets, percent=percent))
+    groups = clusters(members, distance, MOST_DIFFERENT, sets, percent)
     grouped = classes.select("class", "doc_id", "copies").join(
         groups.withColumnRenamed("node", "class"), "class", "left")
     smallest = (grouped.where("component is not null").groupBy("component")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.llm import decontamination, language, mixing, near_duplicates, secrets
+from playmart.llm import (decontamination, language, mixing, near_duplicates, passages, quality,
+                          secrets, toxicity)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,20 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that the training mix takes from every document."""
     return mixing.mix_sources(mixing.sized(_table(spark, source_dir, "documents")))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of each document that repeat a passage of another one."""
+    return passages.repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.score_quality(_table(spark, source_dir, "documents"),
+                                 _table(spark, source_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(_table(spark, source_dir, "documents"),
+                                   _table(spark, source_dir, "labels"))
