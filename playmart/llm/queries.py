@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.llm import (decontamination, language, mixing, near_duplicates, passages, quality,
-                          secrets, toxicity)
+from playmart.llm import (decontamination, language, mixing, near_duplicates, neighbours, pages,
+                          passages, quality, secrets, toxicity)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,8 +20,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every web page from its text, markup, address suffix and host."""
-    pages = _table(spark, source_dir, "pages")
-    return (language.identify_languages(language.page_evidence(pages)).drop("text_hash")
+    table = _table(spark, source_dir, "pages")
+    return (language.identify_languages(language.page_evidence(table)).drop("text_hash")
             .withColumnRenamed("doc_id", "page_id"))
 
 
@@ -62,3 +62,13 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.score_toxicity(_table(spark, source_dir, "documents"),
                                    _table(spark, source_dir, "labels"))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, source_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    return pages.main_text(_table(spark, source_dir, "pages"))
