@@ -70,7 +70,7 @@ def text_blocks(html: str) -> list[tuple[str, bool]]:
         if skipping:
             # A paragraph or list item ends where the next block begins, closed or not.
             if name == skipping:
-                depth += -1 if closing else int(name not in ("p", "li"))
+                depth = 0 if name in ("p", "li") else depth + (-1 if closing else 1)
             elif skipping in ("p", "li") and name in BLOCKS and (closing or skipping == "p"):
                 depth = 0
             if depth > 0:
