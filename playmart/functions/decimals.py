@@ -21,7 +21,7 @@ def round5(c: Column) -> Column:
 
 def truncate_whole(c: Column) -> Column:
     """Truncate toward zero to a whole number, as ``decimal(18,0)`` (-12.75 gives -12)."""
-    wide = c.try_cast("decimal(38,10)")
+    wide = c.try_cast("decimal(38,18)")
     return (wide - wide % 1).try_cast(WHOLE)
 
 

@@ -32,7 +32,7 @@ def duplicate_event_report(raw_events: DataFrame) -> DataFrame:
 
 def arrival_date(path: F.Column) -> F.Column:
     """The ``YYYY-MM-DD`` date in a log file name."""
-    return F.to_date(F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.to_date(F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})[^/]*$", 1), "yyyy-MM-dd")
 
 
 def late_event_report(bound_events: DataFrame) -> DataFrame:

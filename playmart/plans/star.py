@@ -48,7 +48,7 @@ def _fact_projection(matched: DataFrame, song_id_col: str) -> DataFrame:
         "level",
         F.col(song_id_col).alias("song_id"),
         "artist_id",
-        F.col("sessionId").alias("session_id"),
+        F.col("sessionId").cast("int").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
     )

@@ -119,9 +119,10 @@ def _typed_value(raw: Column, typ: str, literal: bool) -> tuple[Column, Column]:
         return raw, F.lit(False)
     present = raw.isNotNull() & (raw != F.lit(""))
     if typ.startswith(MEASURED):
-        typed = for_profile(raw.try_cast("decimal(38,10)"), literal)
+        typed = for_profile(raw, literal)
     else:
-        typed = raw.try_cast(typ)
+        number = raw.try_cast("decimal(38,10)")  # 39.0 is a whole number too
+        typed = F.coalesce(raw.try_cast(typ), F.when(number % 1 == 0, number.try_cast(typ)))
     return F.when(present, typed), present & typed.isNull()
 
 

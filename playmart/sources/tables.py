@@ -53,6 +53,7 @@ def typed_events(log_events: DataFrame, literal: bool = False) -> DataFrame:
     spec = schemas.staging_events(literal)
     exprs = {
         "userId": user_id("userId"),
+        "sessionId": F.col("sessionId").cast("bigint"),  # narrowed only where the fact declares it
         "length": for_profile(F.col("length"), literal),
         "registration": F.col("registration").cast("decimal(20,1)").cast("string"),
     }

@@ -121,10 +121,10 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self._q(version)}")
 
     def row_counts(self, names: list[str]) -> DataFrame:
-        """``table, n_rows`` of stored tables, counted from the stored data."""
-        parts = [self.table(n).select(F.lit(n).alias("table"),
-                                      F.lit(1).alias("_one")) for n in names]
+        """``table, n_rows`` of stored tables, counted from the stored data; 0 for an empty one."""
+        parts = [self.table(n).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(n).alias("table"), "n_rows") for n in names]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        return union.groupBy("table").agg(F.count("_one").cast("bigint").alias("n_rows"))
+        return union

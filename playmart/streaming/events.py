@@ -120,10 +120,10 @@ def hourly_plays(events: DataFrame, late: str = "1 hour") -> DataFrame:
     return agg.where(F.col("plays") > 0).select(hourly_window_start(), "plays")
 
 
-def sessions(events: DataFrame, gap: str = "30 minutes", late: str = LATE_TOLERANCE
-             ) -> DataFrame:
-    """Per user, sessions separated by ``gap`` or more without events; repeated records count
-    once. Records without a user form their own groups and are dropped after the aggregation."""
+def sessions(events: DataFrame, gap: str = "1799999 milliseconds",
+             late: str = LATE_TOLERANCE) -> DataFrame:
+    """Per user, sessions separated by more than ``gap`` without events, which by default is 30
+    minutes or more, as times are whole milliseconds; repeated records count once. Records without a user form their own groups and are dropped after the aggregation."""
     cols = schemas.staging_events().names
     rows = events.withWatermark("event_time", late).dropDuplicatesWithinWatermark(cols)
     agg = rows.groupBy("userId", F.session_window("event_time", gap)).agg(

@@ -1,10 +1,13 @@
 """Strict JSON loading: framing, binding, conversion, widths and rejects, on rows built here."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.plans.quality import arrival_date
 from playmart.sources import json_records as jr
 from playmart.sources.json_tree import numbered_lines, read_json_tree, tree_inventory
+from playmart.sources.tables import read_source, typed_events
 
 EVENT_KEYS = schemas.staging_events().names
 PATHS = ["$['" + k + "']" for k in EVENT_KEYS]
@@ -112,3 +115,25 @@ def test_json_tree_round_trip(spark, tmp_path):
                                                       "path string, body string"))
     assert sorted((r.kind, r.n_lines, r.n_blank) for r in inv.collect()) == \
         [("log", 3, 1), ("song", 2, 0)]
+
+
+def test_numbers_are_converted_once(spark):
+    raw = spark.createDataFrame([("39.0", "200.1234549999996"), ("39.5", "199.99999999999")],
+                                "whole string, measure string")
+    whole, failed = jr._typed_value(F.col("whole"), "int", False)
+    rounded, _ = jr._typed_value(F.col("measure"), "decimal(18,5)", False)
+    cut, _ = jr._typed_value(F.col("measure"), "decimal(18,0)", True)
+    rows = raw.select(whole, failed, rounded.cast("string"), cut.cast("string")).collect()
+    assert [tuple(r) for r in rows] == [(39, False, "200.12345", "200"),
+                                        (None, True, "200.00000", "199")]
+
+
+def test_the_arrival_date_is_that_of_the_file_name(spark):
+    df = spark.createDataFrame([("log_data/2025-01-01/2025-11-03-events-a.json",)], "path string")
+    assert str(df.select(arrival_date(F.col("path"))).first()[0]) == "2025-11-03"
+
+
+def test_large_session_ids_stay_apart(spark, odd_dir):
+    events = read_source(spark, odd_dir, "log_events").withColumn(
+        "sessionId", F.col("sessionId") + 2**31)
+    assert typed_events(events).where("sessionId is null").count() == 0
