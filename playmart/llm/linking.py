@@ -120,4 +120,5 @@ def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], l
         lambda left, right: _compare_tile(left, right, percent), "a binary, b binary").checkpoint()
     if late.isEmpty():
         return merged
-    return connected_components(links.unionByName(late), "a", "b")
+    known = merged.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(late), "a", "b")
