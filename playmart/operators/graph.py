@@ -72,7 +72,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Smallest node id reachable from each node: ``node, component``.
 
-    Alternates two rewrites of the edge set until it no longer changes: every node hands its
+    Alternates two rewrites of the edge set until only stars are left: every node hands its
     larger neighbours to its smallest neighbour, then every node hands its smaller neighbours
     and itself to the smallest of them. Both keep what is connected, and the edges end as one
     star around the smallest node of each component. The number of rounds grows with the
@@ -84,8 +84,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     loops = given.where("u = v").select(F.col("u").alias("node"), F.col("v").alias("component"))
     stars = given.where("u <> v").select(F.greatest("u", "v").alias("u"),
                                          F.least("u", "v").alias("v"))
-    state = None
-    while True:
+    settled = False
+    while not settled:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
         larger = both.where("v > u").join(least, "u").select(
@@ -94,10 +94,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         handed = larger.join(least, "u")
         stars = (handed.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(handed.select("u", F.col("m").alias("v"))).distinct().checkpoint())
-        now = stars.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        # Settled when every node has one smaller neighbour or is itself the centre of a star.
+        ends = stars.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("centre")
+                            ).unionByName(stars.select(F.col("v").alias("node"), F.lit(0).alias("up"),
+                                                       F.lit(1).alias("centre")))
+        settled = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("centre").alias("centre")
+                                           ).where(F.col("up") + F.col("centre") > 1).count() == 0
     found = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = stars.select(F.col("v").alias("node"), F.col("v").alias("component"))
     return (found.unionByName(centres).unionByName(loops)

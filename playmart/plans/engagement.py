@@ -153,7 +153,9 @@ def churned_users(events: DataFrame) -> DataFrame:
     cancels = active_rows(events).where(F.col("page") == CANCELLED)
     churn = first_by_order(cancels, ["userId"], ["ts", "level"], ["ts", "level"]) \
         .withColumnRenamed("ts", "churn_ts")
-    rows = active_rows(events).distinct().join(churn.select("userId", "churn_ts"), "userId")
+    # Few users cancel, so the others' rows leave before repeats are removed.
+    rows = (active_rows(events).join(churn.select("userId"), "userId", "left_semi").distinct()
+            .join(churn.select("userId", "churn_ts"), "userId"))
     before = rows.groupBy("userId").agg(
         F.count(F.when((F.col("page") == PLAY_PAGE) & (F.col("ts") < F.col("churn_ts")), 1))
         .alias("n_plays_before"),

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.functions.time import epoch_to_second
 from playmart.operators.dedup import first_by_order
 from playmart.plans import star
 from playmart.sources import json_records as jr
@@ -253,7 +254,12 @@ def append_songplays(stored_fact: DataFrame, new_events: DataFrame, catalogue: D
 
     cols = star.FACT_COLUMNS
     new_rows = star.matched_plays(new_events, catalogue).distinct()
+    # Only stored plays of the batch's own time range can be equal to one of its rows.
+    span = new_events.agg(F.min("ts").alias("a"), F.max("ts").alias("b")).first()
     stored = stored_fact.select(*cols)
+    if span["a"] is not None:
+        stored = stored.where(F.col("start_time").between(
+            *(epoch_to_second(F.lit(span[x])) for x in "ab")))
     cond = [new_rows[c].eqNullSafe(stored[c]) for c in cols]
     fresh = new_rows.join(stored, cond, "left_anti")
     start = stored_fact.agg(F.max("id")).first()[0]

@@ -57,10 +57,12 @@ def _catalogue_keys(songs: DataFrame) -> DataFrame:
 
 def match_rate_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Per UTC date: distinct plays, those with a catalogue match, and the share matched."""
-    p = plays(events).distinct()
-    tagged = p.join(_catalogue_keys(songs), ["song", "artist", "length"], "left")
-    daily = tagged.groupBy(utc_date("ts").alias("day")).agg(
-        _rows().alias("plays"), F.count("_matched").alias("matched"))
+    counted = plays(events).distinct().groupBy(
+        utc_date("ts").alias("day"), "song", "artist", "length").agg(_rows().alias("_plays"))
+    tagged = counted.join(_catalogue_keys(songs), ["song", "artist", "length"], "left")
+    daily = tagged.groupBy("day").agg(
+        F.sum("_plays").alias("plays"),
+        F.sum(F.when(F.col("_matched"), F.col("_plays")).otherwise(0)).alias("matched"))
     return daily.withColumn("match_rate",
                             F.col("matched").cast("double") / F.col("plays").cast("double"))
 
@@ -68,12 +70,13 @@ def match_rate_by_day(events: DataFrame, songs: DataFrame) -> DataFrame:
 def unmatched_plays_report(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Why plays find no catalogue song: ``near_length``, ``text_variant`` or ``unknown``.
 
-    Unmatched plays are reduced to distinct (song, artist, length) triples with their play
-    counts before any text normalisation, so the Python step sees each triple once.
+    Plays are reduced to distinct (song, artist, length) triples with their play counts before
+    they meet the catalogue, so a hot song is one row in every join and the Python step sees each
+    triple once.
     """
-    p = plays(events).distinct()
-    unmatched = p.join(_catalogue_keys(songs), ["song", "artist", "length"], "left_anti")
-    triples = unmatched.groupBy("song", "artist", "length").agg(_rows().alias("_plays"))
+    played = plays(events).distinct().groupBy("song", "artist", "length").agg(
+        _rows().alias("_plays"))
+    triples = played.join(_catalogue_keys(songs), ["song", "artist", "length"], "left_anti")
     cat = songs.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())
     exact_pairs = cat.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                              F.lit(True).alias("_near")).distinct()

@@ -7,7 +7,8 @@ each record itself, once, as a variant:
 
 * ``try_parse_json('[' || record || ']')`` is null for text that is not valid JSON (cut off, or
   two objects run together), and an array of more than one element for ``{..}, {..}``; exactly
-  one element that is an object is a well-formed record;
+  one element that is an object is a well-formed record; an object that repeats a key, which
+  variants refuse, is told from broken text by its length as an array;
 * values at top-level keys are then read as text in one pass of the JSON parser
   (``json_tuple``), so JSON numbers and numeric strings convert the same way and ``''`` is
   null; deeper paths such as ``$.user.id`` are read from the parsed variant;
@@ -109,7 +110,9 @@ def _with_texts(parsed: DataFrame, text: Column, paths: Sequence[str], keep: Seq
         if keys and len(keys) == 1:
             raws.append(F.col(index[keys[0]]).alias(f"_raw{i}"))
         else:
-            raws.append(F.try_variant_get("_v", _element_path(path), "string").alias(f"_raw{i}"))
+            value = F.try_variant_get("_v", _element_path(path), "string")
+            raws.append(F.when(F.col("_v").isNotNull(), value)
+                        .otherwise(F.get_json_object(text, path)).alias(f"_raw{i}"))
     return parsed.select(*keep, "_v", *raws)
 
 
@@ -126,21 +129,34 @@ def _typed_value(raw: Column, typ: str, literal: bool) -> tuple[Column, Column]:
     return F.when(present, typed), present & typed.isNull()
 
 
+def _is_one_value(text: Column) -> Column:
+    """True for text that is one JSON value, repeated keys allowed.
+
+    The reader stops at the end of the array, so text that closes the array itself would pass as
+    one element. Such text hides an element added behind it; a true value does not.
+    """
+    def length(tail: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(tail)))
+    return F.coalesce((length("]") == 1) & (length(",0]") == 2), F.lit(False))
+
+
 def bind_records(records: DataFrame, text_col: str, paths: Sequence[str], spec: TableSpec,
-                 literal: bool = False) -> DataFrame:
+                 literal: bool = False, skip_blank: bool = True) -> DataFrame:
     """Parse and type every record; add ``_reason`` (null when the record is accepted).
 
     Keeps the columns of ``records`` and appends the typed columns of ``spec``. Blank records
-    (empty or only white space) are dropped here: they are neither rows nor rejects.
+    (null, empty or only white space) are neither rows nor rejects; without ``skip_blank`` they are
+    malformed.
     """
     if len(paths) != len(spec.columns):
         raise ManifestError(f"{len(paths)} paths for {len(spec.columns)} columns of {spec.name}")
     text = F.col(text_col)
-    nonblank = records.where(~is_blank(text))
-    parsed = nonblank.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    one_object = (F.col("_v").isNotNull()
-                  & F.try_variant_get("_v", "$[1]", "variant").isNull()
-                  & text.rlike(r"^\s*\{"))
+    given = records.where(~is_blank(text)) if skip_blank else records
+    parsed = given.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    one_value = F.when(F.col("_v").isNotNull(),
+                       F.try_variant_get("_v", "$[1]", "variant").isNull()).otherwise(
+        _is_one_value(text))
+    one_object = F.coalesce(one_value & text.rlike(r"^\s*\{"), F.lit(False))
     texts = _with_texts(parsed, text, paths, records.columns)
     staged = texts.select(*records.columns, one_object.alias("_ok"),
                           *[f"_raw{i}" for i in range(len(paths))])
@@ -181,5 +197,5 @@ def event_records(log_lines: DataFrame, paths: Sequence[str], spec: TableSpec,
 def song_records_from_files(song_files: DataFrame, spec: TableSpec,
                             literal: bool = False) -> DataFrame:
     """Bound song files (``path, body`` plus typed columns and ``_reason``); one body is one
-    record, pretty-printed or not."""
-    return bind_records(song_files, "body", key_paths(spec), spec, literal)
+    record, pretty-printed or not, and a blank body is a malformed one."""
+    return bind_records(song_files, "body", key_paths(spec), spec, literal, skip_blank=False)

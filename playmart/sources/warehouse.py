@@ -49,8 +49,13 @@ class Warehouse:
         """Remove a table's public name if it exists (its data folders are kept)."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self._q(name)}")
 
+    @staticmethod
+    def new_version(name: str) -> str:
+        """A new, unique name for a stored version of ``name``."""
+        return f"{name}__v{uuid.uuid4().hex[:12]}"
+
     def _write_version(self, df: DataFrame, spec: TableSpec) -> str:
-        version = f"{spec.name}__v{uuid.uuid4().hex[:12]}"
+        version = self.new_version(spec.name)
         path = f"{self.root}/{spec.name}/{version}"
         typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
         if spec.required:
@@ -94,14 +99,14 @@ class Warehouse:
         The files may hold more columns than the spec; the table reads only the spec's. Used to
         publish a load's output without copying it.
         """
-        version = f"{spec.name}__v{uuid.uuid4().hex[:12]}"
+        version = self.new_version(spec.name)
         self.spark.sql(f"CREATE TABLE {self._q(version)} ({spec.ddl()}) USING parquet "
                        f"LOCATION '{path}'")
         self._point(spec.name, version)
 
     def publish_files(self, spec: TableSpec, path: str) -> None:
-        """Make the table's public name a view of the Parquet dataset at ``path`` (read at each
-        query, so later writes there are seen), showing only the spec's columns."""
+        """Make the table's public name a view of the Parquet files at ``path``, a folder or a glob
+        pattern, showing only the spec's columns."""
         cols = ", ".join(f"`{c}`" for c in spec.names)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._q(spec.name)} AS SELECT {cols} "
                        f"FROM parquet.`{path}`")

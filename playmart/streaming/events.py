@@ -148,40 +148,58 @@ def distinct_events(events: DataFrame, late: str = LATE_TOLERANCE) -> DataFrame:
     return timed.select(*cols).unionByName(untimed.select(*cols))
 
 
+def _current_folders(spark: SparkSession, commits: str) -> tuple[int, dict[int, str]]:
+    """The last committed version of the user state and the folder of each of its buckets."""
+    try:
+        rows = spark.read.schema("version bigint, bucket int, folder string").parquet(commits)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    # One row per bucket, a number that the caller fixes.
+    latest = rows.groupBy("bucket").agg(F.max(F.struct("version", "folder")).alias("l")).collect()
+    return max((r.l.version for r in latest), default=0), {r.bucket: r.l.folder for r in latest}
+
+
 def user_merge_batches(wh: Warehouse, buckets: int = 64):
     """A ``foreachBatch`` merge of each micro-batch into the user state and dimension.
 
-    The state (each user's latest event time and attributes) is stored partitioned into
-    ``buckets`` hash buckets of the user id. A micro-batch reads only the buckets its users fall
-    in, merges them, and overwrites just those buckets (dynamic partition overwrite), so the
-    cost of a batch follows the batch, not the whole dimension. The merge keeps, per user, the
-    better of the stored and the new latest event, so replaying a micro-batch after a restart,
-    or after a write that stopped part-way, changes nothing. ``dim_user`` is a view of the
-    state without the event time.
+    The state (each user's latest event time and attributes) is split into ``buckets`` hash buckets
+    of the user id. A micro-batch reads only the buckets its users fall in and writes their merged
+    rows to a new folder, so the cost of a batch follows the batch, not the whole dimension. Only
+    when that write has succeeded does a commit record, a single file, name the new folders; stored
+    buckets are never overwritten. A stop at any point leaves the state as it was before or after
+    the micro-batch. The merge keeps, per user, the better of the stored and the new latest event, so
+    replaying a micro-batch changes nothing. ``dim_user`` is a view of the current folders without
+    the event time; older folders are left to the retention policy.
     """
     spark = wh.spark
-    state_path = f"{wh.root}/dim_user_state"
-    spec = schemas.dim_user()
+    root = f"{wh.root}/dim_user_state"
     state_schema = ("id int, ts bigint, first_name string, last_name string, gender string, "
-                    "level string, _bucket int")
+                    "level string")
     ensure_checkpoint_dir(spark)
-
-    def bucket_of(c: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = user_state(batch).withColumn("_bucket", bucket_of("id"))
-        try:
-            stored = spark.read.schema(state_schema).parquet(state_path)
-        except AnalysisException:
-            stored = spark.createDataFrame([], state_schema)
-        touched = fresh.select("_bucket").distinct()
-        # At most `buckets` rows, so the broadcast has a fixed bound.
-        stored = stored.join(F.broadcast(touched), "_bucket")
-        merged = merge_user_state(stored.drop("_bucket"), fresh.drop("_bucket"))
-        # Cut the lineage to the state files before overwriting their buckets.
-        merged = merged.withColumn("_bucket", bucket_of("id")).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(state_path))
-        wh.publish_files(spec, state_path)
+        version, folders = _current_folders(spark, f"{root}/commits")
+        fresh = user_state(batch).withColumn("_bucket", bucket).checkpoint()
+        touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
+        if touched:
+            merged = fresh.drop("_bucket")
+            stored = [f"{root}/{folders[b]}" for b in touched if b in folders]
+            if stored:
+                merged = merge_user_state(spark.read.schema(state_schema).parquet(*stored), merged)
+            target = wh.new_version("users")
+            merged.withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(
+                f"{root}/{target}")
+            changed = {b: f"{target}/_bucket={b}" for b in touched}
+            (spark.createDataFrame([(version + 1, b, f) for b, f in changed.items()],
+                                   "version bigint, bucket int, folder string")
+             .coalesce(1).write.mode("append").parquet(f"{root}/commits"))
+            folders |= changed
+        if not folders:
+            wh.create_empty(schemas.dim_user())
+        else:
+            names = ",".join(sorted(folders.values()))
+            wh.publish_files(schemas.dim_user(), f"{root}/{{{names}}}")
     return merge

@@ -61,6 +61,25 @@ def test_reject_reasons_in_order(spark):
     assert [(r.ts, r.userId) for r in ok] == [(9, 12)]
 
 
+def test_repeated_keys_are_one_object_and_hidden_endings_are_not(spark):
+    # Made up for the test: an object with a key given twice, and text that closes the array early.
+    lines = ['{"ts": 1, "page": "Home", "extra": 1, "extra": 2}',
+             '{"ts": 2, "x": 1, "x": 2}] {"ts": 3}', '{"ts": 4, "x": 1, "x": 2},0]}']
+    bound = _bind(spark, lines)
+    assert [r.ts for r in jr.accepted(bound, schemas.staging_events()).collect()] == [1]
+    assert {r.line_no for r in jr.rejected(bound, ["line_no"]).collect()} == {2, 3}
+
+
+def test_blank_song_files_are_rejected(spark):
+    # Made up for the test: song files without content.
+    files = spark.createDataFrame([("a", ""), ("b", " \n"), ("c", None), ("d", '{"song_id": "S"}')],
+                                  "path string, body string")
+    bound = jr.song_records_from_files(files, schemas.staging_songs())
+    assert {(r.path, r.reason) for r in jr.rejected(bound, ["path"]).collect()} == \
+        {(p, "malformed") for p in "abc"}
+    assert [r.song_id for r in jr.accepted(bound, schemas.staging_songs()).collect()] == ["S"]
+
+
 def test_manifest_must_cover_every_column(spark):
     short = spark.createDataFrame([(i + 1, p) for i, p in enumerate(PATHS[:-1])],
                                   "pos bigint, json_path string")
