@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from playmart.operators.graph import connected_components
 
 PIVOTS, TILE = 3, 400
+#: Parts into which the items of each cluster and family are split when they are joined.
+PARTS = 32
 
 
 def _overlapping(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -70,6 +72,13 @@ def _spread(rows: DataFrame, own: str, others: str, count: str) -> DataFrame:
             .select("family", "i", "j", "node", "component", "hashes"))
 
 
+def _described(items: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Items with the columns of their group. A group may hold most items, so each is split."""
+    part = F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")
+    parts = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return items.withColumn("_part", part).join(parts, [key, "_part"]).drop("_part")
+
+
 def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], limit: int,
              sets: DataFrame, percent: int) -> DataFrame:
     """Clusters of items whose sets overlap by ``percent``: ``node, component``. Items without a
@@ -105,14 +114,14 @@ def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], l
         return merged
     families = connected_components(unsettled, "x", "y").select(
         F.col("node").alias("component"), F.col("component").alias("family"))
-    nodes = labelled(members.select("node").distinct(), "node", "component").join(
-        families, "component").checkpoint()
+    nodes = _described(labelled(members.select("node").distinct(), "node", "component"), families,
+                       "component").checkpoint()
     sizes = nodes.groupBy("family", "component").agg(F.count("node").alias("n"))
     largest = sizes.groupBy("family").agg(
         F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n_j")).select(
         "family", "n_j", F.col("top.component").alias("largest"),
         (F.col("n_j") - F.col("top.n")).alias("n_i"))
-    filled = nodes.join(largest, "family").join(sets, "node").checkpoint()
+    filled = _described(nodes, largest, "family").join(sets, "node").checkpoint()
     outside = _spread(filled.where("component <> largest"), "i", "j", "n_j")
     inside = _spread(filled, "j", "i", "n_i")
     key = ["family", "i", "j"]
