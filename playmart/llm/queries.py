@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
-from playmart.llm import (decontamination, language, mixing, near_duplicates, neighbours, pages,
-                          passages, quality, secrets, toxicity)
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.llm import (decontamination, language, manifest, mixing, near_duplicates, neighbours,
+                          pages, passages, phrases, pieces, quality, secrets, toxicity)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,3 +76,45 @@ def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Article text of every web page."""
     return pages.main_text(_table(spark, source_dir, "pages"))
+
+
+def verified_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proof of every document against the dataset's root digest, with a drill: every document whose
+    id has a CRC-32 divisible by three is presented in small letters, which its proof must expose."""
+    def leaf(text: Column) -> Column:
+        return manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"),
+                                    F.col("n_chars"), text])
+
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    docs = _table(spark, source_dir, "documents")
+    proofs = manifest.build_manifest(
+        docs, leaf(F.col("text")), keep={"altered": F.when(altered, leaf(lower))}).proofs()
+    folded = manifest.folded_roots(
+        proofs.withColumn("presented", F.coalesce("altered", "leaf")), "presented")
+
+    def text(c: str) -> Column:
+        return F.lower(F.hex(c))
+    return folded.select(
+        "doc_id", text("leaf").alias("leaf"), text("subroot").alias("subroot"),
+        text("root").alias("root"),
+        F.sha2(text("proof").cast("binary"), 256).alias("proof_sha256"),
+        text("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def language_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language that hold together best."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+                      ) -> DataFrame:
+    """Digests of every document's pieces and of the text they decode to. The model is
+    ``piece_bpe_32k.model`` in ``tokenizer_dir``, by default the folder named by TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    model = Path(folder, "piece_bpe_32k.model").read_bytes()
+    encoded = pieces.encode_pieces(_table(spark, source_dir, "documents"), model)
+    return pieces.decode_pieces(encoded.select("doc_id", "ids"), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
