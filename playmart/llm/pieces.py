@@ -144,8 +144,7 @@ class Encoder:
             text = text.replace(SPACE, MARK)
         if self.rules.remove_extra_whitespaces:
             space = MARK if self.rules.escape_whitespaces else SPACE
-            while text.endswith(space):
-                text = text[:-len(space)]
+            text = text.decode().rstrip(space.decode()).encode()
         return text, source[:len(text) + 1]
 
     def _segments(self, text: bytes) -> Iterator[bytes]:
