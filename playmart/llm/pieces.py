@@ -230,7 +230,9 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Adds ``decoded``, the text that the library gives for ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [encoder(model).whole.decode(i) for i in b.column("ids").to_pylist()]
+            # One text's ids at a time: as Python numbers they take ten times their room.
+            texts = [encoder(model).whole.decode(i.values.to_numpy().tolist())
+                     for i in b.column("ids")]
             yield b.append_column("decoded", pa.array(texts, pa.string()))
 
     schema = ", ".join(f"`{c}` {t}" for c, t in encoded.dtypes)

@@ -56,12 +56,11 @@ def test_collocations_match_a_direct_count(spark, top):
 
 
 def test_spilled_and_burst_tries_count_alike(spark):
-    rows = made_up(4)
-    docs = spark.createDataFrame([(1, lang, t, "x", 5) for lang, t in rows], SCHEMA)
+    rows = [(lang or "und", t) for lang, t in made_up(4) if t is not None]
+    texts = spark.createDataFrame(rows, "lang string, text string")
 
     def counted(**limits):
-        return sorted((r.lang, r.first or "", r.second or "", r["count"], sorted(map(tuple, r.longer)))
-                      for r in phrases.phrase_counts(docs, **limits).collect())
+        return sorted(map(tuple, phrases.phrase_counts(texts, **limits)[0].collect()))
     assert counted(burst=2, held=8) == counted()
 
 
