@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators.keys import audit_key
-from playmart.plans import analytics, approx, engagement, etl, models, network, quality, star
+from playmart.plans import analytics, approx, engagement, erasure, etl, models, network, quality, star
 from playmart.session import ensure_checkpoint_dir, run_folder
 from playmart.sources.json_tree import tree_inventory
 from playmart.sources.tables import read_source, typed_events, typed_songs
@@ -186,6 +186,27 @@ def rerun_etl_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.rerun_after_stop(_warehouse(spark), _raw(spark, source_dir))
 
 
+def load_warehouse_from_folders(spark: SparkSession, log_root: str, manifest_file: str,
+                                song_root: str) -> DataFrame:
+    """The whole load from three locations into a fresh warehouse, read back as complete plays.
+    Refused records are kept with their reason, whatever their number."""
+    wh = _warehouse(spark)
+    etl.run_etl(wh, etl.folder_inputs(spark, log_root, manifest_file, song_root), max_rejects=None)
+    return etl.complete_plays(wh)
+
+
+def erase_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores events, fact and users, erases all users who cancelled, and reports row counts."""
+    wh = _warehouse(spark)
+    raw = read_source(spark, source_dir, "log_events")
+    events = schemas.TableSpec("staging_events", tuple(raw.dtypes))
+    wh.replace(events, raw)
+    wh.replace(schemas.fact_songplay(), _fact(spark, source_dir))
+    wh.replace(schemas.dim_user(), star.build_dim_user(_events(spark, source_dir)))
+    return erasure.erase_users(wh, erasure.cancelled_users(wh.table("staging_events")), [
+        (events, "userId"), (schemas.fact_songplay(), "user_id"), (schemas.dim_user(), "id")])
+
+
 def audit_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null or repeated declared keys of the literal star tables."""
     ev, so = _events(spark, source_dir, True), _songs(spark, source_dir, True)
@@ -298,6 +319,15 @@ def adverts_per_free_user(spark, source_dir):
     return engagement.adverts_per_free_user(_events(spark, source_dir))
 
 
+def peak_concurrent_streams(spark, source_dir):
+    return engagement.peak_concurrent_streams(_events(spark, source_dir))
+
+
+def monthly_artist_payouts(spark, source_dir):
+    return engagement.monthly_artist_payouts(_fact_rows(spark, source_dir),
+                                             _dim_artist(spark, source_dir))
+
+
 def daily_active_users(spark, source_dir):
     return engagement.daily_active_users(_events(spark, source_dir))
 
@@ -373,6 +403,10 @@ def unmatched_plays_report(spark, source_dir):
     return quality.unmatched_plays_report(_events(spark, source_dir), _songs(spark, source_dir))
 
 
+def recover_unmatched_plays(spark, source_dir):
+    return quality.recover_unmatched_plays(_events(spark, source_dir), _songs(spark, source_dir))
+
+
 def song_id_conflicts(spark, source_dir):
     return quality.song_id_conflicts(read_source(spark, source_dir, "song_records"))
 

@@ -2,8 +2,8 @@
 
 Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``), which are exact in their
 list and set modes for small groups and mergeable, so daily sketches can be rolled up over any
-period; quantiles use the Greenwald-Khanna based ``percentile_approx``; heavy hitters a
-mergeable Misra-Gries summary. Each keeps a fixed-size sketch per group instead of the set of
+period; quantiles use the Greenwald-Khanna based ``percentile_approx``; heavy hitters the frequent-items
+sketch of ``approx_top_k``. Each keeps a fixed-size sketch per group instead of the set of
 values, so hot groups cost no more memory than cold ones.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import utc_date
-from playmart.operators.sketches import misra_gries
 from playmart.plans.engagement import active_rows, session_summary
 
 # log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2^k), 0.4% at 16
@@ -47,19 +46,19 @@ def approx_session_length_quantiles(events: DataFrame, accuracy: int = 10_000) -
 
 
 def approx_heavy_hitter_songs(fact: DataFrame, support: float = 0.01,
-                              counters: int = 10_000) -> DataFrame:
-    """Songs with at least ``support`` of all plays, from one Misra-Gries pass.
+                              tracked: int = 10_000) -> DataFrame:
+    """Songs with at least ``support`` of all plays, from one pass with ``tracked`` counters.
 
-    With ``counters`` counters the estimate is at most ``n / (counters + 1)`` below the true
-    count; the report threshold sits halfway between ``0.9 * support`` and the guaranteed lower
-    bound of a true heavy hitter, so no heavy hitter is missed and no song below 90% of the
-    support is reported.
+    A song's estimate lies above its count by at most ``3.5 / tracked`` of all plays. The threshold
+    is 95% of the support, so every song with the full support is reported and none below 90%.
     """
-    summary, n = misra_gries(fact.where(F.col("song_id").isNotNull()), "song_id", counters)
-    err = n / (counters + 1)
-    threshold = ((support * n - err) + 0.9 * support * n) / 2
-    return summary.where(F.col("count") >= F.lit(threshold)).select(
-        F.col("item").alias("song_id"), F.col("count").cast("double").alias("plays_est"))
+    most = int(1 / (0.9 * support)) + 1  # more songs cannot have that share each
+    found = fact.where(F.col("song_id").isNotNull()).agg(
+        F.call_function("approx_top_k", F.col("song_id"), F.lit(most), F.lit(tracked)).alias("top"),
+        F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.explode("top").alias("t")).where(
+        F.col("t.count") >= 0.95 * support * F.col("n")).select(
+        F.col("t.item").alias("song_id"), F.col("t.count").cast("double").alias("plays_est"))
 
 
 def artist_daily_sketches(fact: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -53,6 +53,57 @@ def plays_per_day_by_level(events: DataFrame) -> DataFrame:
         _rows().alias("plays"), F.count_distinct("userId").alias("listeners"))
 
 
+def peak_concurrent_streams(events: DataFrame) -> DataFrame:
+    """Per UTC date the largest number of plays in progress at one moment, and its first moment.
+
+    Starts add one and ends take one; the number in progress is their running sum. The sum runs
+    within hours, and each hour begins with what all hours before it add up to, so no task holds more
+    than one hour's moments. Midnights within a play are moments of their own, which carries plays
+    into the next day. Times are in hundredths of a millisecond, the precision of lengths.
+    """
+    day, hour = 8_640_000_000, 360_000_000
+    p = distinct_plays(events).where("length > 0").select(
+        (F.col("ts") * 100).alias("start"),
+        (F.col("ts") * 100 + (F.col("length") * 100_000).cast("bigint")).alias("end"))
+    first, last = F.floor(F.col("start") / day) + 1, F.floor((F.col("end") - 1) / day)
+    midnights = p.where(first <= last).select(
+        F.explode(F.transform(F.sequence(first, last), lambda d: d * day)).alias("at"),
+        F.lit(0).alias("change")).distinct()
+    moments = (p.select(F.col("start").alias("at"), F.lit(1).alias("change"))
+               .unionByName(p.select(F.col("end").alias("at"), F.lit(-1).alias("change")))
+               .unionByName(midnights).groupBy("at").agg(F.sum("change").alias("change"))
+               .withColumn("hour", F.floor(F.col("at") / hour)))
+    # One row per hour with plays: the running sum over them is short even over decades.
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = moments.groupBy("hour").agg(F.sum("change").alias("change")).select(
+        "hour", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    playing = moments.join(carried, "hour").select(
+        "at", (F.col("carried") + F.sum("change").over(within)).alias("n")).where("n > 0")
+    top = playing.groupBy(F.floor(F.col("at") / day).alias("_day")).agg(
+        F.max(F.struct("n", -F.col("at"))).alias("top"))
+    at = F.floor(-F.col("top.col2") / 100)
+    return top.select(utc_date(at).alias("day"), F.col("top.n").alias("peak"),
+                      epoch_to_millis_ntz(at).alias("peak_at"))
+
+
+def monthly_artist_payouts(fact: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each paying listener's monthly fee of 1, shared among artists by that listener's plays.
+
+    Plays are first counted per listener and artist, so a listener who plays all day is a few rows.
+    """
+    paid = fact.where((F.col("level") == "paid") & F.col("artist_id").isNotNull())
+    counts = paid.groupBy(F.date_format("start_time", "yyyy-MM").alias("month"), "user_id",
+                          "artist_id").agg(_rows().alias("plays"))
+    fees = counts.groupBy("month", "user_id").agg(F.sum("plays").alias("_all"))
+    shares = counts.join(fees, ["month", "user_id"]).groupBy("month", "artist_id").agg(
+        _rows().alias("payers"), F.sum("plays").alias("plays"),
+        F.sum(F.col("plays").cast("double") / F.col("_all")).alias("payout"))
+    names = artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
+    return shares.join(names, "artist_id", "left").select(
+        "month", "artist_id", "artist_name", "payers", "plays", "payout")
+
+
 def hourly_play_profile(events: DataFrame) -> DataFrame:
     p = distinct_plays(events).select(epoch_to_second("ts").alias("t"))
     cells = p.groupBy(weekday_sunday0("t").alias("weekday"),

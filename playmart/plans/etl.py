@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ from playmart.functions.time import epoch_to_second
 from playmart.operators.dedup import first_by_order
 from playmart.plans import star
 from playmart.sources import json_records as jr
+from playmart.sources.json_tree import read_json_tree, read_manifest
 from playmart.sources.warehouse import Warehouse
 
 STAR_TABLES = ["fact_songplay", "dim_user", "dim_song", "dim_artist", "dim_time"]
@@ -48,6 +49,36 @@ class RawInputs:
     song_files: DataFrame
 
 
+def folder_inputs(spark: SparkSession, log_root: str, manifest_file: str, song_root: str
+                  ) -> RawInputs:
+    """Raw inputs from their locations: a folder of event logs, a manifest file and a folder of song
+    files, nested folders included.
+
+    Log files are split between tasks at any line, so one large file is no bottleneck; lines
+    therefore have no number, and a refused line is kept with its file and text.
+    """
+    lines = read_json_tree(spark, log_root).select(
+        "path", F.lit(None).cast("bigint").alias("line_no"), "line")
+    return RawInputs(lines, read_manifest(spark, manifest_file),
+                     read_json_tree(spark, song_root, whole_file=True))
+
+
+def complete_plays(wh: Warehouse) -> DataFrame:
+    """The stored fact without its id, with the weekday, the user's names, the song's title and the
+    artist's name from the stored dimensions. Every fact row stays, whatever a dimension lacks."""
+    times = wh.table("dim_time").select("start_time", "weekday")
+    users = wh.table("dim_user").select(F.col("id").alias("user_id"), "first_name", "last_name")
+    songs = wh.table("dim_song").select(F.col("id").alias("song_id"), "title")
+    artists = wh.table("dim_artist").select(F.col("id").alias("artist_id"),
+                                            F.col("name").alias("artist_name"))
+    rows = wh.table("fact_songplay")
+    for dim, key in ((times, "start_time"), (users, "user_id"), (songs, "song_id"),
+                     (artists, "artist_id")):
+        rows = rows.join(dim, key, "left")
+    return rows.select(*star.FACT_COLUMNS, "weekday", "first_name", "last_name", "title",
+                       "artist_name")
+
+
 def reset_warehouse(wh: Warehouse, literal: bool = False) -> None:
     """Drop all seven tables, then create them empty."""
     for spec in schemas.warehouse_tables(literal):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.decimals import round5
 from playmart.functions.text import loose_key
 from playmart.functions.time import utc_date
+from playmart.operators.dedup import first_by_order
 from playmart.plans.star import catalogue_match_keys, plays
 from playmart.plans.star import build_dim_artist
 
@@ -94,6 +95,42 @@ def unmatched_plays_report(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("song", "artist")).alias("n_pairs"))
 
 
+def recover_unmatched_plays(events: DataFrame, songs: DataFrame, tolerance: str = "2"
+                            ) -> DataFrame:
+    """For every played (song, artist, length) without an exact catalogue match, the song most
+    likely meant: equal title and artist but for case, outer white space and Unicode form, and the
+    nearest duration within ``tolerance`` seconds. Ties go to the smallest song id, then artist id.
+
+    Durations fall into buckets as wide as the tolerance, so a record is compared with plays of its
+    own and the two neighbouring buckets, and not with every version of a common title.
+    """
+    played = plays(events).distinct().groupBy("song", "artist", "length").agg(_rows().alias("plays"))
+    lost = played.join(_catalogue_keys(songs), ["song", "artist", "length"], "left_anti").select(
+        "*", loose_key(F.col("song")).alias("_title"), loose_key(F.col("artist")).alias("_name"))
+    limit = F.lit(tolerance).cast("decimal(18,5)")
+    width = F.greatest(limit, F.lit("0.00001").cast("decimal(18,5)"))
+
+    def bucket(seconds: str) -> F.Column:
+        return F.floor(F.col(seconds) / width).cast("bigint")
+
+    known = first_by_order(
+        songs.where("song_id is not null and title is not null and artist_name is not null "
+                    "and duration is not null")
+        .select(loose_key(F.col("title")).alias("_title"),
+                loose_key(F.col("artist_name")).alias("_name"), "duration", "song_id", "artist_id"),
+        ["_title", "_name", "duration"], ["song_id", "artist_id"], ["song_id", "artist_id"]
+    ).withColumn("_bucket", bucket("duration"))
+    tried = lost.withColumn("_bucket", F.explode(F.sequence(bucket("length") - 1,
+                                                            bucket("length") + 1)))
+    difference = F.abs(F.col("duration") - F.col("length")).cast("decimal(18,5)")
+    near = (tried.join(known, ["_title", "_name", "_bucket"])
+            .withColumn("difference", difference).where(F.col("difference") <= limit))
+    best = first_by_order(near, ["song", "artist", "length"], ["difference", "song_id", "artist_id"],
+                          ["song_id", "artist_id", "difference"])
+    return lost.join(best, ["song", "artist", "length"], "left").select(
+        "song", "artist", "length", "plays", "song_id", "artist_id", "difference")
+
+
 def song_id_conflicts(song_records: DataFrame) -> DataFrame:
     """Song ids whose records disagree on title, artist, year or duration."""
     s = song_records.where(F.col("song_id").isNotNull())

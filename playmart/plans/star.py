@@ -42,13 +42,14 @@ def catalogue_match_keys(songs: DataFrame) -> DataFrame:
 
 
 def _fact_projection(matched: DataFrame, song_id_col: str) -> DataFrame:
+    """The fact's columns. A session id above the int range is null; the play stays."""
     return matched.select(
         epoch_to_second("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
         F.col(song_id_col).alias("song_id"),
         "artist_id",
-        F.col("sessionId").cast("int").alias("session_id"),
+        F.col("sessionId").try_cast("int").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
     )

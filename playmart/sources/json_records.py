@@ -8,7 +8,8 @@ each record itself, once, as a variant:
 * ``try_parse_json('[' || record || ']')`` is null for text that is not valid JSON (cut off, or
   two objects run together), and an array of more than one element for ``{..}, {..}``; exactly
   one element that is an object is a well-formed record; an object that repeats a key, which
-  variants refuse, is told from broken text by its length as an array;
+  variants refuse, is told from broken text by its length as an array; text with a bracket that
+  could close the array itself, and hide what follows, is measured with an element added behind it;
 * values at top-level keys are then read as text in one pass of the JSON parser
   (``json_tuple``), so JSON numbers and numeric strings convert the same way and ``''`` is
   null; deeper paths such as ``$.user.id`` are read from the parsed variant;
@@ -153,7 +154,8 @@ def bind_records(records: DataFrame, text_col: str, paths: Sequence[str], spec:
     text = F.col(text_col)
     given = records.where(~is_blank(text)) if skip_blank else records
     parsed = given.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    one_value = F.when(F.col("_v").isNotNull(),
+    # Only a closing bracket can end the array early, so most records are parsed once.
+    one_value = F.when(F.col("_v").isNotNull() & ~F.contains(text, F.lit("]")),
                        F.try_variant_get("_v", "$[1]", "variant").isNull()).otherwise(
         _is_one_value(text))
     one_object = F.coalesce(one_value & text.rlike(r"^\s*\{"), F.lit(False))

@@ -5,8 +5,8 @@ are complete. Each write of a table therefore goes to a new version folder, regi
 external table ``<name>__<version>``; only after the write has succeeded does the public name,
 a view, switch to the new version (``CREATE OR REPLACE VIEW`` is one catalog operation). A job
 stopped at any point leaves every public table either entirely old or entirely new, and a rerun
-needs no cleanup. Old version folders are left for the operator's retention policy; this module
-never deletes data it did not write in the same run.
+needs no cleanup. Old versions stay until ``delete_old_versions`` is called; it deletes only what the
+same ``Warehouse`` object wrote, and names what others left.
 
 Layout follows each table's spec: tables are range-partitioned and sorted by their key, so
 Parquet min/max statistics skip files on key filters; ``dim_time`` is also bucketed by
@@ -25,6 +25,10 @@ from playmart.operators.keys import enforce_not_null
 from playmart.schemas import TableSpec
 
 
+class OldVersionsRemain(RuntimeError):
+    """Older versions of a table are still stored, written by another run."""
+
+
 class Warehouse:
     """Tables of one database, stored under ``root`` (a folder all executors can reach)."""
 
@@ -33,6 +37,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self.buckets = buckets
+        self._written: dict[str, str] = {}
+        self._scratch: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
 
     def _q(self, name: str) -> str:
@@ -56,7 +62,7 @@ class Warehouse:
 
     def _write_version(self, df: DataFrame, spec: TableSpec) -> str:
         version = self.new_version(spec.name)
-        path = f"{self.root}/{spec.name}/{version}"
+        path = self._written[version] = f"{self.root}/{spec.name}/{version}"
         typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
         if spec.required:
             typed = enforce_not_null(typed, spec.required, spec.name)
@@ -104,16 +110,52 @@ class Warehouse:
                        f"LOCATION '{path}'")
         self._point(spec.name, version)
 
-    def publish_files(self, spec: TableSpec, path: str) -> None:
+    def publish_files(self, spec: TableSpec, path: str, condition: str = "true") -> None:
         """Make the table's public name a view of the Parquet files at ``path``, a folder or a glob
-        pattern, showing only the spec's columns."""
+        pattern, showing only the spec's columns and the rows that meet ``condition``."""
         cols = ", ".join(f"`{c}`" for c in spec.names)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._q(spec.name)} AS SELECT {cols} "
-                       f"FROM parquet.`{path}`")
+                       f"FROM parquet.`{path}` WHERE {condition}")
 
     def scratch_path(self, purpose: str) -> str:
         """A new folder under the warehouse root for files not yet published."""
-        return f"{self.root}/_loads/{purpose}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/_loads/{purpose}-{uuid.uuid4().hex[:12]}"
+        self._scratch.append(path)
+        return path
+
+    def delete_old_versions(self, names: list[str]) -> None:
+        """Delete all versions of these tables but the current ones, and unpublished load files.
+
+        Only files written through this object are deleted. If the catalog still holds versions from
+        another run, they are kept and ``OldVersionsRemain`` names their folders, so that nobody
+        takes their content for gone.
+        """
+        current = {self.current_version(n) for n in names}
+        tables = [r.tableName for r in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()]
+        in_use, remain = set(), []
+        for t in tables:
+            if "__v" not in t:
+                continue
+            place = self.spark.sql(f"DESCRIBE FORMATTED {self._q(t)}").where(
+                "col_name = 'Location'").first().data_type
+            if t.split("__v")[0] not in names or t in current:
+                in_use.add(place.split(":")[-1])
+            elif t in self._written:
+                self.spark.sql(f"DROP TABLE {self._q(t)}")
+                self._delete(self._written.pop(t))
+            else:
+                remain.append(place)
+        for path in list(self._scratch):
+            if not any(p.startswith(path.split(":")[-1]) for p in in_use):
+                self._delete(path)
+                self._scratch.remove(path)
+        if remain:
+            raise OldVersionsRemain(", ".join(sorted(remain)))
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark._jvm
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Append rows to the table's current version, binding columns by position."""

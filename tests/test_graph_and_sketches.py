@@ -90,7 +90,7 @@ def test_heavy_hitters_meet_their_bounds(spark, sf001):
     exact = {r.song_id: r["count"] for r in fact.groupBy("song_id").count().collect()}
     # A small summary makes the error bound bite; the guarantees must still hold.
     got = {r.song_id: r.plays_est for r in
-           approx.approx_heavy_hitter_songs(fact, counters=2000).collect()}
+           approx.approx_heavy_hitter_songs(fact, tracked=4000).collect()}
     for song, c in exact.items():
         if c >= 0.01 * n:
             assert song in got

@@ -64,10 +64,13 @@ def test_reject_reasons_in_order(spark):
 def test_repeated_keys_are_one_object_and_hidden_endings_are_not(spark):
     # Made up for the test: an object with a key given twice, and text that closes the array early.
     lines = ['{"ts": 1, "page": "Home", "extra": 1, "extra": 2}',
-             '{"ts": 2, "x": 1, "x": 2}] {"ts": 3}', '{"ts": 4, "x": 1, "x": 2},0]}']
+             '{"ts": 2, "x": 1, "x": 2}] {"ts": 3}', '{"ts": 4, "x": 1, "x": 2},0]}',
+             '{"ts": 5}] x', '{"ts": 6}]', '{"ts": 7}] , {"ts": 8}', '{"ts": 9},0] {}',
+             '{"ts": 10, "x": ["]"]}']
     bound = _bind(spark, lines)
-    assert [r.ts for r in jr.accepted(bound, schemas.staging_events()).collect()] == [1]
-    assert {r.line_no for r in jr.rejected(bound, ["line_no"]).collect()} == {2, 3}
+    assert [r.ts for r in jr.accepted(bound, schemas.staging_events()).collect()] == [1, 10]
+    assert {r.line_no: r.reason for r in jr.rejected(bound, ["line_no"]).collect()} == \
+        dict.fromkeys(range(2, 8), "malformed")
 
 
 def test_blank_song_files_are_rejected(spark):
