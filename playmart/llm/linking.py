@@ -6,9 +6,12 @@ two steps, and together they find the same clusters as comparing all pairs would
 
 1. Every item is compared with a few pivots, the smallest items of its buckets. What is confirmed
    is merged into clusters. A group of copies collapses here, with work linear in its size.
-2. Buckets that still hold several clusters are joined to families. The items outside a family's
-   largest cluster are compared with all of the family's items, in tiles of bounded size, and a
-   tile returns at most one link from an item to each other cluster.
+2. Clusters that met in a bucket without being merged may still hold a pair of similar items. Such a
+   pair shares one of either item's rarest hashes, a fifth of them plus one for an overlap of 80%.
+   Clusters that share a rare hash are joined to families, so items that only have common lines or
+   passages alike never meet. The items outside a family's largest cluster are compared with all of
+   the family's items, in tiles of bounded size, and a tile returns at most one link from an item to
+   each other cluster.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from pyspark.sql import functions as F
 from playmart.operators.graph import connected_components
 
 PIVOTS, TILE = 3, 400
+#: Classes of hashes whose frequency decides which hashes are rare.
+CLASSES = 1 << 18
 #: Parts into which the items of each cluster and family are split when they are joined.
 PARTS = 32
 
@@ -72,6 +77,48 @@ def _spread(rows: DataFrame, own: str, others: str, count: str) -> DataFrame:
             .select("family", "i", "j", "node", "component", "hashes"))
 
 
+def _class(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(46)).astype(np.int64)
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How often hashes of each class occur, a table of fixed size. Classes that a task sees once
+    are left out: any order of the hashes gives right results, and rare ones need no exact count."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            every = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.uint64)
+            total += np.bincount(_class(every), minlength=CLASSES)
+        at = np.flatnonzero(total > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["class", "n"])
+
+    out = np.zeros(CLASSES, np.int64)
+    counted = sets.select("hashes").mapInArrow(count, "class long, n long").groupBy("class").agg(
+        F.sum("n").alias("n")).toArrow()
+    out[counted["class"].to_numpy()] = counted["n"].to_numpy()
+    return out
+
+
+def _rare_hashes(items: DataFrame, percent: int) -> DataFrame:
+    """``component, hash`` for the rarest hashes of each item: two items that overlap by ``percent``
+    have one of them in common."""
+    often = items.sparkSession.sparkContext.broadcast(_frequencies(items))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = []
+            for v in batch.column("hashes"):
+                h = np.frombuffer(v.as_buffer(), np.uint64)
+                order = np.lexsort((h, often.value[_class(h)]))
+                rare.append(h[order[:len(h) - -(-len(h) * percent // 100) + 1]].view(np.int64))
+            owner = np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("component").take(pa.array(owner)),
+                 pa.array(np.concatenate(rare) if rare else np.zeros(0, np.int64))],
+                ["component", "hash"])
+    return items.select("component", "hashes").mapInArrow(pick, "component binary, hash long")
+
+
 def _described(items: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Items with the columns of their group. A group may hold most items, so each is split."""
     part = F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")
@@ -112,10 +159,20 @@ def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], l
     unsettled = sides.where("x <> y").select("x", "y").distinct().checkpoint()
     if unsettled.isEmpty():
         return merged
-    families = connected_components(unsettled, "x", "y").select(
+    open_clusters = (unsettled.select(F.col("x").alias("component")).unionByName(
+        unsettled.select(F.col("y").alias("component"))).distinct())
+    items = labelled(members.select("node").distinct(), "node", "component").join(
+        open_clusters, "component", "left_semi").join(sets, "node").checkpoint()
+    posted = _rare_hashes(items, percent)
+    shared = posted.groupBy("hash").agg(
+        F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    rare = posted.join(shared, "hash").select("component", "x").where(
+        "component <> x").distinct().checkpoint()
+    if rare.isEmpty():
+        return merged
+    families = connected_components(rare, "component", "x").select(
         F.col("node").alias("component"), F.col("component").alias("family"))
-    nodes = _described(labelled(members.select("node").distinct(), "node", "component"), families,
-                       "component").checkpoint()
+    nodes = _described(items.select("node", "component"), families, "component").checkpoint()
     sizes = nodes.groupBy("family", "component").agg(F.count("node").alias("n"))
     largest = sizes.groupBy("family").agg(
         F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n_j")).select(

@@ -83,23 +83,30 @@ def _post(batches: Iterator[pa.RecordBatch], size: int, least: int) -> Iterator[
             ], names=["doc_id", "text_hash", "keys"])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch], size: int, least: int
+def _cut_out(batches: Iterator[pa.RecordBatch], size: int, least: int, whole: bool
              ) -> Iterator[pa.RecordBatch]:
+    """The paragraphs of each text: where they stand and their band keys or, if ``whole``, their
+    hashes."""
     for batch in batches:
         for words in word_blocks(batch.column("text")):
             begin, end, row, hashes, first = _shingled(words, size, least)
-            keys = _band_keys(hashes, first)
             sets = [np.unique(hashes[a:b]).tobytes()
                     for a, b in zip(first, np.append(first[1:], len(hashes)))]
+            node = pa.array([blake2b(s, digest_size=8).digest() for s in sets], pa.binary())
+            if whole:
+                yield pa.RecordBatch.from_arrays([node, pa.array(sets, pa.binary())],
+                                                 ["node", "hashes"])
+                continue
             where = pa.array(row + words.lo)
+            keys = _band_keys(hashes, first)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(where), batch.column("text_hash").take(where),
-                pa.array(begin - words.first[row]), pa.array(end - begin),
-                pa.array([blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array(sets, pa.binary()),
+                pa.array((begin - words.first[row]).astype(np.int32)),
+                pa.array((end - begin).astype(np.int32)), node,
+                pa.array([len(s) // 8 for s in sets], pa.int32()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1) * BANDS, pa.int32()),
                                          pa.array(keys.ravel())),
-            ], names=["doc_id", "text_hash", "at_word", "words", "node", "hashes", "keys"])
+            ], names=["doc_id", "text_hash", "at_word", "words", "node", "n", "keys"])
 
 
 def repeated_passages(docs: DataFrame, size: int = 5, percent: int = 80, least: int = 6,
@@ -124,22 +131,32 @@ def repeated_passages(docs: DataFrame, size: int = 5, percent: int = 80, least:
     common = (exploded.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("key")).checkpoint()
     touched = exploded.join(common, "key", "left_semi").select("doc_id", "text_hash").distinct()
-    pieces = (given.join(touched.checkpoint(), ["doc_id", "text_hash"], "left_semi")
-              .mapInArrow(partial(_cut_out, size=size, least=least),
-                          "doc_id long, text_hash long, at_word long, words long, node binary, "
-                          "hashes binary, keys array<long>"))
+    texts = given.join(touched.checkpoint(), ["doc_id", "text_hash"], "left_semi")
+    pieces = texts.mapInArrow(
+        partial(_cut_out, size=size, least=least, whole=False),
+        "doc_id long, text_hash long, at_word int, words int, node binary, n int, keys array<long>")
     keyed = pieces.withColumn("key", F.explode("keys")).join(common, "key", "left_semi").select(
-        "doc_id", "text_hash", "at_word", "words", "node", "hashes", "key").checkpoint()
-    sets = keyed.groupBy("node").agg(F.first("hashes").alias("hashes")).checkpoint()
-    members = keyed.select(F.col("key").alias("bucket"), "node",
-                           F.struct(F.length("hashes").alias("n")).alias("about")).distinct()
+        "doc_id", "text_hash", "at_word", "words", "node", "n", "key").checkpoint()
+    # Equal paragraphs are one node. Hashes are needed only where unequal ones met.
+    met = (keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+           .where("a <> b").select("key"))
+    members = (keyed.join(met, "key", "left_semi").groupBy("key", "node").agg(
+        F.first("n").alias("n"), F.min(F.struct("doc_id", "text_hash")).alias("found")).checkpoint())
+    sources = members.groupBy("node").agg(F.min("found").alias("found")).select(
+        "node", "found.*").checkpoint()
+    sets = (texts.join(sources.select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"],
+                       "left_semi")
+            .mapInArrow(partial(_cut_out, size=size, least=least, whole=True),
+                        "node binary, hashes binary")
+            .join(sources.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
+    members = members.select(F.col("key").alias("bucket"), "node", F.struct("n").alias("about"))
 
     def distance(a: Column, b: Column) -> Column:
         return F.when(100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]),
                       F.abs(a["n"] - b["n"]))
 
     linked = clusters(members, distance, 1 << 30, sets, percent)
-    found = (keyed.drop("hashes", "key").distinct().join(linked, "node", "left")
+    found = (keyed.drop("n", "key").distinct().join(linked, "node", "left")
              .withColumn("cluster", F.coalesce("component", "node")))
     spans = found.groupBy("cluster").agg(
         F.min(F.struct("doc_id", "at_word")).alias("origin"), F.max("doc_id").alias("last")
@@ -148,10 +165,15 @@ def repeated_passages(docs: DataFrame, size: int = 5, percent: int = 80, least:
     marked = found.join(spans, "cluster").select(
         "doc_id", "text_hash", "at_word", "words", F.col("origin.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "at_word") != F.col("origin")).alias("repeats"))
-    joins = (F.lag(F.struct(F.col("at_word") + F.col("words"), "first_doc_id", "repeats")).over(own)
-             .eqNullSafe(F.struct("at_word", "first_doc_id", "repeats")))
+    before = F.lag(F.struct(F.col("at_word") + F.col("words"), "first_doc_id", "repeats")).over(own)
+    # Paragraphs too short to be compared do not part a passage.
+    joins = ((F.col("at_word") - before["col1"] < least)
+             & before["first_doc_id"].eqNullSafe(F.col("first_doc_id"))
+             & (before["repeats"] == F.col("repeats")))
+    end = F.max(F.col("at_word") + F.col("words"))
     return (marked.withColumn("run", F.sum(F.when(joins, 0).otherwise(1)).over(own))
             .groupBy("doc_id", "text_hash", "run", "first_doc_id", "repeats")
-            .agg(F.min("at_word").alias("at_word"), F.sum("words").alias("words"))
+            .agg(F.min("at_word").alias("at_word"), (end - F.min("at_word")).alias("words"))
             .where(F.col("words") >= shortest)
-            .select("doc_id", "at_word", "words", "first_doc_id", "repeats"))
+            .select("doc_id", F.col("at_word").cast("long").alias("at_word"),
+                    F.col("words").cast("long").alias("words"), "first_doc_id", "repeats"))
