@@ -38,22 +38,24 @@ def _fact(spark, source_dir, profile=CORRECTED):
 
 # --- star schema -------------------------------------------------------------------------
 
-def _stored(spark: SparkSession, spec: schemas.TableSpec, df: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, spec: schemas.TableSpec, df: DataFrame, arranged: bool = False
+            ) -> DataFrame:
     """Store ``df`` as table ``spec`` in a fresh warehouse (with the spec's layout and
     required-column checks) and return the stored table."""
     wh = _warehouse(spark)
-    wh.replace(spec, df)
+    wh.replace(spec, df, arranged)
     return wh.table(spec.name)
 
 
 def build_fact_songplay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The song-play fact, corrected profile, stored sorted by id."""
-    return _stored(spark, schemas.fact_songplay(), _fact(spark, source_dir))
+    return _stored(spark, schemas.fact_songplay(), _fact(spark, source_dir), arranged=True)
 
 
 def build_fact_songplay_literal(spark: SparkSession, source_dir: str) -> DataFrame:
     """The song-play fact under the literal profile, stored sorted by id."""
-    return _stored(spark, schemas.fact_songplay(), _fact(spark, source_dir, LITERAL))
+    return _stored(spark, schemas.fact_songplay(), _fact(spark, source_dir, LITERAL),
+                   arranged=True)
 
 
 def build_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,7 +203,7 @@ def erase_users(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_source(spark, source_dir, "log_events")
     events = schemas.TableSpec("staging_events", tuple(raw.dtypes))
     wh.replace(events, raw)
-    wh.replace(schemas.fact_songplay(), _fact(spark, source_dir))
+    wh.replace(schemas.fact_songplay(), _fact(spark, source_dir), arranged=True)
     wh.replace(schemas.dim_user(), star.build_dim_user(_events(spark, source_dir)))
     return erasure.erase_users(wh, erasure.cancelled_users(wh.table("staging_events")), [
         (events, "userId"), (schemas.fact_songplay(), "user_id"), (schemas.dim_user(), "id")])
@@ -469,7 +471,9 @@ def churn_prediction(spark, source_dir):
 
 
 def upgrade_propensity(spark, source_dir):
-    return models.upgrade_propensity(_events(spark, source_dir)).scores
+    """Upgrade scores of free users, from the events of listeners with lasting habits."""
+    return models.upgrade_propensity(
+        typed_events(read_source(spark, source_dir, "listener_events"))).scores
 
 
 def song_recommendations(spark, source_dir):
@@ -482,9 +486,10 @@ def artist_location_clusters(spark, source_dir):
 
 
 def monthly_artist_listeners(spark, source_dir):
-    """Monthly plays and estimated listeners per artist from daily listener sketches."""
-    return approx.monthly_artist_listeners(
-        approx.artist_daily_sketches(_fact_rows(spark, source_dir)))
+    """Monthly plays and estimated listeners per artist, from a stored table of daily sketches."""
+    wh = _warehouse(spark)
+    approx.add_sketch_days(wh, _fact_rows(spark, source_dir))
+    return approx.monthly_artist_listeners(wh.table(approx.DAILY_SKETCHES.name))
 
 
 def session_gap_distribution(spark, source_dir):

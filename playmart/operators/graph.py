@@ -8,6 +8,8 @@ recomputes at most one stretch of iterations.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                        "raise max_iter or tol, or lower the damping")
 
 
+#: Edges that one task of a round can take.
+EDGES_PER_TASK = 500_000
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Smallest node id reachable from each node: ``node, component``.
 
@@ -78,9 +84,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     star around the smallest node of each component. The number of rounds grows with the
     logarithm of the longest path, so there is no limit on rounds that could leave a component
     unfinished. Edges with a null end are ignored; a self-loop makes a component of its own.
+
+    Rounds use as many tasks as the edges need, whatever the number of shuffle partitions. Up to
+    ``EDGES_PER_TASK`` edges take one task, and then no round shuffles.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna().checkpoint()
+    tasks = ceil(given.count() / EDGES_PER_TASK) or 1
+    given = given.coalesce(tasks)
     loops = given.where("u = v").select(F.col("u").alias("node"), F.col("v").alias("component"))
     stars = given.where("u <> v").select(F.greatest("u", "v").alias("u"),
                                          F.least("u", "v").alias("v"))
@@ -89,11 +100,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
         larger = both.where("v > u").join(least, "u").select(
-            F.col("v").alias("u"), F.least("u", "m").alias("v"))
+            F.col("v").alias("u"), F.least("u", "m").alias("v")).coalesce(tasks)
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
         handed = larger.join(least, "u")
         stars = (handed.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(handed.select("u", F.col("m").alias("v"))).distinct().checkpoint())
+                 .unionByName(handed.select("u", F.col("m").alias("v"))).distinct().coalesce(tasks).checkpoint().coalesce(tasks))
         # Settled when every node has one smaller neighbour or is itself the centre of a star.
         ends = stars.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("centre")
                             ).unionByName(stars.select(F.col("v").alias("node"), F.lit(0).alias("up"),

@@ -11,45 +11,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import ensure_checkpoint_dir
 
 
 def dense_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", start=0,
-              buckets: int | None = None, distinct: bool = False) -> DataFrame:
-    """Number the rows ``start, start+1, ...`` without gaps, deterministically.
-
-    Rows are spread over ``buckets`` hash buckets of their ordering columns. A tiny table of
-    bucket sizes (one row per bucket, a bound we choose) gives each bucket its offset, and
-    ``row_number`` within a bucket, ordered by ``order_by``, gives the rest. No task ever holds
-    more than one bucket, unlike a global ``row_number``; and unlike
-    ``monotonically_increasing_id`` the ids are dense and the same when a lost task is
-    recomputed. ``order_by`` should make rows unique (for example all columns of a distinct
-    result) so that every id is reproducible. ``start`` is a number or a one-value column
-    expression, such as the largest stored id plus one.
-
-    With ``distinct=True`` the rows are deduplicated first, inside the same hash layout, so the
-    deduplication, the bucket sizes and the numbering share a single shuffle, whose output
-    both the sizes and the numbering read.
+              parts: int | None = None, distinct: bool = False) -> DataFrame:
+    """Number the rows ``start, start+1, ...`` without gaps, in the order of ``order_by``, nulls last.
+
+    Rows are dealt over ranges of their ordering columns and sorted within each, which is the only
+    time they are shuffled; ``distinct`` removes repeated rows within the same ranges. The sorted rows
+    are checkpointed, so a lost task reads the same ranges again. A row's id is its place in its range
+    plus the sizes of the ranges before, a table with one row per range. The result is still in
+    ranges and sorted by id, so it can be stored as it is. ``order_by`` should make rows unique (for
+    example all columns of a distinct result) so that every id is reproducible. ``start`` is a number
+    or a one-value column expression.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) for c in order_by]
-    # coalesce() makes the bucket provably non-null, so no null filter is inferred on one use
-    # of the rows and not the other; the two uses then plan identically and share the shuffle.
-    bucket = F.coalesce(F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int"), F.lit(0))
-    bucketed = df.withColumn("_bucket", bucket).repartition(n, "_bucket")
-    if distinct:
-        bucketed = bucketed.distinct()
-
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*[c.asc_nulls_last() for c in cols])
+    ensure_checkpoint_dir(df.sparkSession)
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    ranged = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
+    rows = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*order).checkpoint()
+    placed = rows.withColumn("_at", F.monotonically_increasing_id()).withColumn(
+        "_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = placed.groupBy("_range").agg(F.min("_at").alias("_a"), F.count(F.lit(1)).alias("_n")).select(
+        "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_a")).alias("_shift"))
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    numbered = (bucketed.join(F.broadcast(offsets), "_bucket")
-                .withColumn(id_col, (start_col + F.col("_offset")
-                                     + F.row_number().over(within) - 1).cast("bigint")))
-    return numbered.select(id_col, *[c for c in df.columns if c != id_col])
+    numbered = placed.join(F.broadcast(shifts), "_range")
+    return numbered.select((start_col + F.col("_at") + F.col("_shift")).cast("bigint").alias(id_col),
+                           *df.columns)
 
 
 def enforce_not_null(df: DataFrame, cols: Sequence[str], table: str = "table") -> DataFrame:

@@ -9,11 +9,18 @@ values, so hot groups cost no more memory than cold ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import utc_date
 from playmart.plans.engagement import active_rows, session_summary
+from playmart.schemas import TableSpec
+from playmart.sources.warehouse import Warehouse
+
+DAILY_SKETCHES = TableSpec("artist_daily_sketches", (
+    ("day", "date"), ("artist_id", "string"), ("plays", "bigint"), ("listeners", "binary")))
 
 # log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2^k), 0.4% at 16
 # (32 KiB per group), so a 3% bound is more than seven standard errors away.
@@ -69,6 +76,20 @@ def artist_daily_sketches(fact: DataFrame, lg_k: int = 14) -> DataFrame:
         F.count(F.lit(1)).alias("plays"), F.hll_sketch_agg("user_id", lg_k).alias("listeners"))
 
 
+def add_sketch_days(wh: Warehouse, fact: DataFrame, through: dt.date | None = None) -> None:
+    """Add the days after the last stored one, up to ``through``, to the stored daily sketches.
+
+    Only plays of the new days are read, and stored days stay as they are. A day should therefore be
+    added when its late plays have arrived.
+    """
+    wh.create_empty(DAILY_SKETCHES)
+    last = wh.table(DAILY_SKETCHES.name).agg(F.max("day")).first()[0]
+    day = F.col("start_time").cast("date")
+    new = fact if last is None else fact.where(day > F.lit(last))
+    wh.append(DAILY_SKETCHES, artist_daily_sketches(
+        new if through is None else new.where(day <= F.lit(through))))
+
+
 def monthly_artist_listeners(daily: DataFrame) -> DataFrame:
     """Monthly plays and estimated distinct listeners per artist, rolled up from daily
     sketches: sketch unions count a listener once across the days of the month."""

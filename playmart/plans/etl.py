@@ -220,7 +220,10 @@ def build_star(wh: Warehouse, profile: str = schemas.CORRECTED, append: bool = F
     }
     for name in STAR_TABLES:
         spec, make = built[name]
-        (wh.append if append else wh.replace)(spec, make())
+        if append:
+            wh.append(spec, make())
+        else:
+            wh.replace(spec, make(), arranged=name == "fact_songplay")
         if on_step:
             on_step(name)
 

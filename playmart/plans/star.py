@@ -79,10 +79,11 @@ def matched_plays(events: DataFrame, songs: DataFrame, literal: bool = False) ->
 
 def build_fact_songplay(events: DataFrame, songs: DataFrame, profile: str = schemas.CORRECTED,
                         id_start=0) -> DataFrame:
-    """The song-play fact: distinct matched plays to the second, numbered densely from 0.
+    """The song-play fact: distinct matched plays to the second, numbered densely from 0 in the order
+    of time.
 
     Repeated records and repeats within one second collapse in the distinct. Ids come from
-    ``dense_ids``, which shares its shuffle with the distinct.
+    ``dense_ids``, which shares its shuffle with the distinct and leaves the rows sorted by id.
     """
     literal = schemas.check_profile(profile)
     matched = matched_plays(events, songs, literal)

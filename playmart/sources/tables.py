@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions.decimals import for_profile
 
-SOURCE_TABLES = ("log_events", "log_lines", "log_jsonpaths", "song_records", "song_files")
+SOURCE_TABLES = ("log_events", "listener_events", "log_lines", "log_jsonpaths", "song_records",
+                 "song_files")
 
 # Declared schemas of the source tables, as the values arrive (ids as text, measures as
 # doubles). Supplying them skips schema inference and fails fast on a changed source.
@@ -31,6 +32,7 @@ SOURCE_SCHEMAS = {
     "log_jsonpaths": "pos bigint, json_path string",
     "song_files": "path string, body string",
 }
+SOURCE_SCHEMAS["listener_events"] = SOURCE_SCHEMAS["log_events"]
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -30,7 +30,10 @@ class OldVersionsRemain(RuntimeError):
 
 
 class Warehouse:
-    """Tables of one database, stored under ``root`` (a folder all executors can reach)."""
+    """Tables of one database, stored under ``root`` (a folder all executors can reach).
+
+    Bucketed tables have ``buckets`` files; choose about one per gigabyte of the largest.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str, buckets: int = 8):
         self.spark = spark
@@ -60,16 +63,17 @@ class Warehouse:
         """A new, unique name for a stored version of ``name``."""
         return f"{name}__v{uuid.uuid4().hex[:12]}"
 
-    def _write_version(self, df: DataFrame, spec: TableSpec) -> str:
+    def _write_version(self, df: DataFrame, spec: TableSpec, arranged: bool = False) -> str:
         version = self.new_version(spec.name)
         path = self._written[version] = f"{self.root}/{spec.name}/{version}"
         typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
         if spec.required:
             typed = enforce_not_null(typed, spec.required, spec.name)
         if spec.bucket_by:
-            writer = (typed.write.format("parquet").option("path", path)
-                      .bucketBy(self.buckets, *spec.bucket_by).sortBy(*spec.bucket_by))
-        elif spec.sort_by:
+            # Spark puts a key's rows in the same bucket as this shuffle, so a task writes one file.
+            writer = (typed.repartition(self.buckets, *spec.bucket_by)
+                      .write.format("parquet").option("path", path).bucketBy(self.buckets, *spec.bucket_by).sortBy(*spec.bucket_by))
+        elif spec.sort_by and not arranged:
             writer = (typed.repartitionByRange(*spec.sort_by)
                       .sortWithinPartitions(*spec.sort_by)
                       .write.format("parquet").option("path", path))
@@ -95,9 +99,10 @@ class Warehouse:
             empty = self.spark.createDataFrame([], spec.schema())
             self._point(spec.name, self._write_version(empty, spec))
 
-    def replace(self, spec: TableSpec, df: DataFrame) -> None:
-        """Write ``df`` as the whole new content of the table, then switch to it."""
-        self._point(spec.name, self._write_version(df, spec))
+    def replace(self, spec: TableSpec, df: DataFrame, arranged: bool = False) -> None:
+        """Write ``df`` as the whole new content of the table, then switch to it. ``arranged`` says
+        that its partitions already follow the table's sort columns."""
+        self._point(spec.name, self._write_version(df, spec, arranged))
 
     def adopt(self, spec: TableSpec, path: str) -> None:
         """Publish Parquet files already written at ``path`` as the table's new version.

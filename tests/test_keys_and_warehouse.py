@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmart import schemas
+from playmart import jobs, schemas
 from playmart.operators.keys import audit_key, dense_ids, enforce_not_null
 from playmart.sources.warehouse import Warehouse
 
@@ -12,10 +12,10 @@ def test_dense_ids_are_a_permutation_and_repeatable(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 1013).alias("a"),
                                      (F.col("id") % 3).alias("b")).distinct()
     n = df.count()
-    first = dense_ids(df, ["a", "b"], buckets=13)
+    first = dense_ids(df, ["a", "b"], parts=13)
     ids = sorted(r.id for r in first.collect())
     assert ids == list(range(n))
-    again = {(r.a, r.b): r.id for r in dense_ids(df.repartition(5), ["a", "b"], buckets=13)
+    again = {(r.a, r.b): r.id for r in dense_ids(df.repartition(5), ["a", "b"], parts=13)
              .collect()}
     assert again == {(r.a, r.b): r.id for r in first.collect()}
 
@@ -23,7 +23,17 @@ def test_dense_ids_are_a_permutation_and_repeatable(spark):
 def test_dense_ids_start_and_distinct(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,)], "a int")
     out = dense_ids(df, ["a"], start=100, distinct=True).collect()
-    assert sorted(r.id for r in out) == [100, 101, 102]
+    assert sorted((r.id, r.a) for r in out) == [(100, 1), (101, 2), (102, None)]
+
+
+def test_numbering_shuffles_rows_once_and_keeps_order(spark, sf0001):
+    fact = jobs.build_fact_songplay(spark, sf0001)
+    times = [r.start_time for r in fact.orderBy("id").select("start_time").collect()]
+    assert times == sorted(times)
+    df = spark.range(1000).select((F.col("id") % 7).alias("a"), (F.col("id") % 11).alias("b"))
+    shuffled = df.repartitionByRange(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()).distinct()
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
 
 
 def test_enforce_not_null_fails_the_job(spark):
