@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components
+from playmart.session import stored
 
 PIVOTS, TILE = 3, 400
 #: Classes of hashes whose frequency decides which hashes are rare.
@@ -136,18 +137,18 @@ def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], l
     how far two items are apart; pivots beyond ``limit`` are not tried. ``sets`` has ``node`` and
     ``hashes``, the item's sorted distinct 64-bit hashes as bytes. Nodes are binary.
     """
-    members = members.checkpoint()
+    members = members.transform(stored)
     pivots = members.groupBy("bucket").agg(
         F.min(F.struct("node", "about")).alias("p"), F.count("node").alias("n")).where("n > 1")
     met = members.join(pivots, "bucket").where(F.col("node") != F.col("p.node")).select(
         "bucket", "node", F.col("p.node").alias("pivot"),
-        distance(F.col("p.about"), F.col("about")).alias("d")).checkpoint()
+        distance(F.col("p.about"), F.col("about")).alias("d")).transform(stored)
     first = (met.where(F.col("d") <= limit).groupBy("node")
              .agg(F.array_sort(F.collect_set(F.struct("d", "pivot"))).alias("found"))
              .select(F.explode(F.slice("found", 1, PIVOTS)).alias("f"), F.col("node").alias("b")))
     links = overlapping_pairs(first.select(F.col("f.pivot").alias("a"), "b"), sets,
-                              percent).checkpoint()
-    merged = connected_components(links, "a", "b").checkpoint()
+                              percent).transform(stored)
+    merged = connected_components(links, "a", "b").transform(stored)
 
     def labelled(rows: DataFrame, node: str, label: str) -> DataFrame:
         names = merged.select(F.col("node").alias("_n"), F.col("component").alias("_c"))
@@ -156,34 +157,34 @@ def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], l
 
     # A bucket is settled when all its items are in its pivot's cluster.
     sides = labelled(labelled(met.select("bucket", "node", "pivot"), "node", "x"), "pivot", "y")
-    unsettled = sides.where("x <> y").select("x", "y").distinct().checkpoint()
+    unsettled = sides.where("x <> y").select("x", "y").distinct().transform(stored)
     if unsettled.isEmpty():
         return merged
     open_clusters = (unsettled.select(F.col("x").alias("component")).unionByName(
         unsettled.select(F.col("y").alias("component"))).distinct())
     items = labelled(members.select("node").distinct(), "node", "component").join(
-        open_clusters, "component", "left_semi").join(sets, "node").checkpoint()
+        open_clusters, "component", "left_semi").join(sets, "node").transform(stored)
     posted = _rare_hashes(items, percent)
     shared = posted.groupBy("hash").agg(
         F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     rare = posted.join(shared, "hash").select("component", "x").where(
-        "component <> x").distinct().checkpoint()
+        "component <> x").distinct().transform(stored)
     if rare.isEmpty():
         return merged
     families = connected_components(rare, "component", "x").select(
         F.col("node").alias("component"), F.col("component").alias("family"))
-    nodes = _described(items.select("node", "component"), families, "component").checkpoint()
+    nodes = _described(items.select("node", "component"), families, "component").transform(stored)
     sizes = nodes.groupBy("family", "component").agg(F.count("node").alias("n"))
     largest = sizes.groupBy("family").agg(
         F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n_j")).select(
         "family", "n_j", F.col("top.component").alias("largest"),
         (F.col("n_j") - F.col("top.n")).alias("n_i"))
-    filled = _described(nodes, largest, "family").join(sets, "node").checkpoint()
+    filled = _described(nodes, largest, "family").join(sets, "node").transform(stored)
     outside = _spread(filled.where("component <> largest"), "i", "j", "n_j")
     inside = _spread(filled, "j", "i", "n_i")
     key = ["family", "i", "j"]
     late = outside.groupBy(*key).cogroup(inside.groupBy(*key)).applyInArrow(
-        lambda left, right: _compare_tile(left, right, percent), "a binary, b binary").checkpoint()
+        lambda left, right: _compare_tile(left, right, percent), "a binary, b binary").transform(stored)
     if late.isEmpty():
         return merged
     known = merged.select(F.col("node").alias("a"), F.col("component").alias("b"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.linking import clusters
 from playmart.llm.words import shingles, word_blocks
-from playmart.session import ensure_checkpoint_dir
+from playmart.session import ensure_checkpoint_dir, stored
 
 #: Coordinates of a signature: the first INDEXED are posted, two bits of each are compared.
 COORDINATES, INDEXED, LEAST_SHARED = 128, 32, 14
@@ -111,11 +111,11 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash"))
-    signed = texts.mapInArrow(partial(_sign, size=size), SIGNATURES).checkpoint()
+    signed = texts.mapInArrow(partial(_sign, size=size), SIGNATURES).transform(stored)
     classes = (signed.where("class is not null").groupBy("class")
                .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
                     F.first("n_shingles").alias("n"), F.first("posted").alias("posted"),
-                    F.first("bits").alias("bits"))).checkpoint()
+                    F.first("bits").alias("bits"))).transform(stored)
 
     posted = classes.select("class", F.explode("posted").alias("value"))
     common = posted.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -125,15 +125,15 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     members = (ranked.join(classes, "class").select(
         F.explode(F.slice("shared", F.lit(1), F.size("shared") - (LEAST_SHARED - 1))).alias("s"),
         F.col("class").alias("node"), F.struct("n", "bits").alias("about"))
-        .select(F.col("s.value").alias("bucket"), "node", "about")).checkpoint()
+        .select(F.col("s.value").alias("bucket"), "node", "about")).transform(stored)
 
     wanted = (members.select(F.col("node").alias("class")).distinct()
               .join(classes.select("class", "doc_id"), "class").select("doc_id", "class")
-              .checkpoint())
+              .transform(stored))
     sets = (texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
             .mapInArrow(partial(_sets, size=size), "class binary, hashes binary")
             .join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"])
-            .withColumnRenamed("class", "node").checkpoint())
+            .withColumnRenamed("class", "node").transform(stored))
 
     def distance(a: Column, b: Column) -> Column:
         fits = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
@@ -158,6 +158,6 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     """The documents without those that repeat another one. Rows equal in id and text are one
     document, and all of them stay or go."""
     gone = near_duplicates(docs, size, percent).where("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct().checkpoint()
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct().transform(stored)
     return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id"))
                      & (F.xxhash64("text") == F.col("_hash")), "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.linking import clusters
 from playmart.llm.words import Words, mix, word_blocks
-from playmart.session import ensure_checkpoint_dir
+from playmart.session import ensure_checkpoint_dir, stored
 
 REACH, BANDS = 4, 3
 _SALTS = np.random.default_rng(5).integers(1, 2**63, BANDS, dtype=np.uint64)
@@ -125,30 +125,30 @@ def repeated_passages(docs: DataFrame, size: int = 5, percent: int = 80, least:
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash")).where("text is not null")
     posted = given.mapInArrow(partial(_post, size=size, least=least),
-                              "doc_id long, text_hash long, keys array<long>").checkpoint()
+                              "doc_id long, text_hash long, keys array<long>").transform(stored)
     exploded = posted.select("doc_id", "text_hash", F.explode("keys").alias("key"))
     # A key is of interest when two documents have it; smallest and largest id tell without a list.
     common = (exploded.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("key")).checkpoint()
+              .where("a < b").select("key")).transform(stored)
     touched = exploded.join(common, "key", "left_semi").select("doc_id", "text_hash").distinct()
-    texts = given.join(touched.checkpoint(), ["doc_id", "text_hash"], "left_semi")
+    texts = given.join(touched.transform(stored), ["doc_id", "text_hash"], "left_semi")
     pieces = texts.mapInArrow(
         partial(_cut_out, size=size, least=least, whole=False),
         "doc_id long, text_hash long, at_word int, words int, node binary, n int, keys array<long>")
     keyed = pieces.withColumn("key", F.explode("keys")).join(common, "key", "left_semi").select(
-        "doc_id", "text_hash", "at_word", "words", "node", "n", "key").checkpoint()
+        "doc_id", "text_hash", "at_word", "words", "node", "n", "key").transform(stored)
     # Equal paragraphs are one node. Hashes are needed only where unequal ones met.
     met = (keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
            .where("a <> b").select("key"))
     members = (keyed.join(met, "key", "left_semi").groupBy("key", "node").agg(
-        F.first("n").alias("n"), F.min(F.struct("doc_id", "text_hash")).alias("found")).checkpoint())
+        F.first("n").alias("n"), F.min(F.struct("doc_id", "text_hash")).alias("found")).transform(stored))
     sources = members.groupBy("node").agg(F.min("found").alias("found")).select(
-        "node", "found.*").checkpoint()
+        "node", "found.*").transform(stored)
     sets = (texts.join(sources.select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"],
                        "left_semi")
             .mapInArrow(partial(_cut_out, size=size, least=least, whole=True),
                         "node binary, hashes binary")
-            .join(sources.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint())
+            .join(sources.select("node"), "node", "left_semi").dropDuplicates(["node"]).transform(stored))
     members = members.select(F.col("key").alias("bucket"), "node", F.struct("n").alias("about"))
 
     def distance(a: Column, b: Column) -> Column:

@@ -16,6 +16,7 @@ words follow it.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
@@ -47,9 +48,9 @@ def _word_hash(lang: str, word: bytes) -> int:
 
 
 def _places(parts: list[np.ndarray]) -> np.ndarray:
-    """Where phrases stand in the bit set, from the hashes of their words."""
-    total = reduce(lambda h, p: mix(h + p), parts, np.zeros(len(parts[0]), np.uint64))
-    return total >> np.uint64(64 - SCREEN_BITS)
+    """Where phrases stand in the bit set, from the hashes of their words. A single word stands at
+    the first bits of its own hash."""
+    return reduce(lambda h, p: mix(h + p), parts) >> np.uint64(64 - SCREEN_BITS)
 
 
 def _screen(phrases: DataFrame) -> bytes:
@@ -81,11 +82,13 @@ class _Ids(dict):
 
     def __init__(self, lang: str, screen: np.ndarray):
         super().__init__({b".": 0})
-        self.lang, self.screen, self.words, self.hashes = lang, screen, [b"."], [0]
+        self.lang, self.screen, self.words = lang, memoryview(screen), [b"."]
+        self.hashes = array("Q", [0])  # numpy reads it in place
 
     def __missing__(self, word: bytes) -> int:
         h = _word_hash(self.lang, word)
-        known = _has(self.screen, _places([np.array([h], np.uint64)]))[0]
+        at = h >> 64 - SCREEN_BITS
+        known = self.screen[at >> 3] >> 7 - (at & 7) & 1
         self[word] = number = len(self.words) if known else 0
         if known:
             self.words.append(word)
@@ -118,7 +121,7 @@ class PhraseTrie:
         live = row != 0
         at = np.flatnonzero(live[:-1] & live[1:])
         if self.length == 3 and len(at):
-            hashes = np.array(self.ids.hashes, np.uint64)
+            hashes = np.frombuffer(self.ids.hashes, np.uint64)
             at = at[_has(self.screen, _places([hashes[row[at]], hashes[row[at + 1]]]))]
             at = at[:-1][np.diff(at) == 1]
         rest = row[at + 1] if self.length == 2 else row[at + 1] << ID_BITS | row[at + 2]
