@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: converts a join to broadcast only after measuring the shuffled
@@ -54,3 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows read back from compressed files in the shared folder.
+
+    Cuts the lineage like a checkpoint and takes a fraction of its room; small parts are read
+    together. The order of rows is not kept.
+    """
+    path = run_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
