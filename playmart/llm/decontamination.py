@@ -247,5 +247,5 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, percent: int = 80,
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
     ensure_checkpoint_dir(docs.sparkSession)
-    leaks = benchmark_leaks(docs, items).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks.checkpoint(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    leaks = benchmark_leaks(docs, items).select(F.col("doc_id").alias("_judged_doc_id")).distinct()
+    return docs.join(leaks.checkpoint(), F.col("doc_id").eqNullSafe(F.col("_judged_doc_id")), "left_anti")

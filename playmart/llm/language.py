@@ -195,6 +195,6 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """The documents whose language is known and sure."""
     found = identify_languages(document_evidence(docs)).where("not kept")
-    rejected = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(rejected.checkpoint(), F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    rejected = found.select(F.col("doc_id").alias("_judged_doc_id"), F.col("text_hash").alias("_judged_text_hash"))
+    return docs.join(rejected.checkpoint(), F.col("doc_id").eqNullSafe(F.col("_judged_doc_id"))
+                     & (F.xxhash64("text") == F.col("_judged_text_hash")), "left_anti")

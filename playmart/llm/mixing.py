@@ -111,6 +111,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with ``epochs``, how often each is to be read; 0.4 stands for the
     first 40% of its words. Documents that the mix leaves out are gone. Rows that repeat an id
     share their epochs, and a null id shares them with all null ids."""
-    plan = (mix_sources(sized(docs)).groupBy(F.col("doc_id").alias("_id"))
+    plan = (mix_sources(sized(docs)).groupBy(F.col("doc_id").alias("_judged_doc_id"))
             .agg((F.sum("taken") / F.sum("size")).alias("epochs")).where("epochs > 0"))
-    return docs.drop("epochs").join(plan, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return docs.drop("epochs").join(plan, F.col("doc_id").eqNullSafe(F.col("_judged_doc_id"))).drop("_judged_doc_id")

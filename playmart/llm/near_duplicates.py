@@ -158,6 +158,6 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     """The documents without those that repeat another one. Rows equal in id and text are one
     document, and all of them stay or go."""
     gone = near_duplicates(docs, size, percent).where("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct().transform(stored)
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+        F.col("doc_id").alias("_judged_doc_id"), F.col("text_hash").alias("_judged_text_hash")).distinct().transform(stored)
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_judged_doc_id"))
+                     & (F.xxhash64("text") == F.col("_judged_text_hash")), "left_anti")

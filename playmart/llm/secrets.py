@@ -155,12 +155,12 @@ def without_live_secrets(docs: DataFrame, mark: str = "<secret removed>") -> Dat
     """The documents with every live secret replaced by ``mark``; all else stays as it is.
     ``n_chars``, where present, is counted anew for changed texts."""
     live = (secret_scan(docs).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+        F.col("doc_id").alias("_judged_doc_id"), F.col("text_hash").alias("_judged_text_hash"),
         F.filter("found", lambda s: s["live"]).alias("_spans")).where(F.size("_spans") > 0)
-        .select("_id", "_hash", _between("_spans").alias("_parts"))
-        .dropDuplicates(["_id", "_hash"])).checkpoint()
-    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64("text") == F.col("_hash")), "left")
+        .select("_judged_doc_id", "_judged_text_hash", _between("_spans").alias("_parts"))
+        .dropDuplicates(["_judged_doc_id", "_judged_text_hash"])).checkpoint()
+    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_judged_doc_id"))
+                       & (F.xxhash64("text") == F.col("_judged_text_hash")), "left")
     text = F.when(F.col("_parts").isNull(), F.col("text")).otherwise(F.array_join(F.transform(
         "_parts", lambda p: F.substring("text", p["at"] + 1, p["length"])), mark))
     changed = {"text": text}
