@@ -240,28 +240,57 @@ def append_songplays_incremental(spark: SparkSession, source_dir: str) -> DataFr
     return wh.table("fact_songplay")
 
 
-def upsert_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merges the users of the raw log batch into the stored user dimension."""
-    wh = _warehouse(spark)
+def _deliver_users(spark: SparkSession, source_dir: str, wh: Warehouse
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Merges the users of the raw log batch into the stored ones; the dimension before and after."""
     state_spec = schemas.TableSpec(
         "dim_user_state", (("id", "int"), ("ts", "bigint"), ("first_name", "string"),
                            ("last_name", "string"), ("gender", "string"), ("level", "string")),
         key=("id",), sort_by=("id",))
     wh.replace(state_spec, etl.user_state(_events(spark, source_dir)))
+    before = wh.table("dim_user_state")
     batch = etl.user_state(etl.staging_events_rows(_raw(spark, source_dir)))
-    merged = etl.merge_user_state(wh.table("dim_user_state"), batch)
-    wh.replace(state_spec, merged)
+    wh.replace(state_spec, etl.merge_user_state(before, batch))
     wh.replace(schemas.dim_user(), wh.table("dim_user_state").drop("ts"))
-    return wh.table("dim_user")
+    return before.drop("ts"), wh.table("dim_user")
+
+
+def _deliver_songs(spark: SparkSession, source_dir: str, wh: Warehouse
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Merges newly delivered song files into the stored songs; the dimension before and after."""
+    wh.replace(schemas.dim_song(), star.build_dim_song(_songs(spark, source_dir)))
+    before = wh.table("dim_song")
+    wh.replace(schemas.dim_song(),
+               etl.upsert_songs(before, etl.staging_songs_rows(_raw(spark, source_dir))))
+    return before, wh.table("dim_song")
+
+
+def upsert_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user dimension after the raw log batch."""
+    return _deliver_users(spark, source_dir, _warehouse(spark))[1]
 
 
 def upsert_dim_song(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merges newly delivered song files into the stored song dimension."""
+    """The song dimension after the newly delivered song files."""
+    return _deliver_songs(spark, source_dir, _warehouse(spark))[1]
+
+
+def publish_dimension_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivers the raw batch and lists what it changed in the user and song dimensions."""
     wh = _warehouse(spark)
-    wh.replace(schemas.dim_song(), star.build_dim_song(_songs(spark, source_dir)))
-    batch = etl.staging_songs_rows(_raw(spark, source_dir))
-    wh.replace(schemas.dim_song(), etl.upsert_songs(wh.table("dim_song"), batch))
-    return wh.table("dim_song")
+    users = etl.dimension_changes(*_deliver_users(spark, source_dir, wh), "dim_user")
+    return users.unionByName(
+        etl.dimension_changes(*_deliver_songs(spark, source_dir, wh), "dim_song"))
+
+
+def reconcile_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts for every raw log line after a load."""
+    return etl.reconcile_load(_raw(spark, source_dir))
+
+
+def unify_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One recording id for all song ids that mean the same recording."""
+    return quality.unify_songs(read_source(spark, source_dir, "song_records"))
 
 
 def dim_user_history(spark: SparkSession, source_dir: str) -> DataFrame:

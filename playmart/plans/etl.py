@@ -21,6 +21,7 @@ from playmart import schemas
 from playmart.functions.time import epoch_to_second
 from playmart.operators.dedup import first_by_order
 from playmart.plans import star
+from playmart.session import stored
 from playmart.sources import json_records as jr
 from playmart.sources.json_tree import read_json_tree, read_manifest
 from playmart.sources.warehouse import Warehouse
@@ -331,6 +332,61 @@ def upsert_songs(stored_dim: DataFrame, batch_songs: DataFrame) -> DataFrame:
     return kept.unionByName(batch_dim)
 
 
+def dimension_changes(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
+    """Rows of a dimension that are new or differ: ``table, id, change, changed, new_values``.
+
+    ``changed`` names the columns with another value, in the dimension's order, and ``new_values``
+    holds what they are now, as text. Null equals null. A copy of ``before`` that takes over these
+    values equals ``after``, as dimensions never lose an id.
+    """
+    columns = [c for c in after.columns if c != "id"]
+    old = before.select("id", F.struct(*columns).alias("old"))
+    both = after.select("id", F.struct(*columns).alias("new")).join(old, "id", "left")
+    fields = F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(f"new.{c}").cast("string").alias("value"),
+                 (F.col("old").isNull() | ~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))).alias("differs"))
+        for c in columns])
+    changes = both.select("id", "old", F.filter(fields, lambda f: f["differs"]).alias("f"))
+    return changes.where(F.size("f") > 0).select(
+        F.lit(table).alias("table"), F.col("id").cast("string").alias("id"),
+        F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+        F.col("f.name").alias("changed"), F.col("f.value").alias("new_values"))
+
+
+def reconcile_load(raw: RawInputs) -> DataFrame:
+    """What became of every raw log line: ``path, outcome, n_lines``.
+
+    A line is ``blank``, ``rejected``, ``not_a_play``, ``no_time_or_user``, ``unmatched`` (no song of
+    the catalogue fits), ``loaded`` or ``merged``. Of the lines that give the same fact row, one of the
+    first file by path is loaded and the others are merged into it, so the loaded lines are as many as
+    the fact's rows.
+    """
+    def lines() -> F.Column:
+        return F.count(F.lit(1)).alias("n")
+
+    blank = raw.log_lines.where(F.coalesce(jr.is_blank(F.col("line")), F.lit(True)))
+    bound = stored(bound_events(raw).drop("line_no", "line"))
+    outcome = (F.when(F.col("_reason").isNotNull(), "rejected")
+               .when(~F.col("page").eqNullSafe(star.PLAY_PAGE), "not_a_play")
+               .when(F.col("ts").isNull() | F.col("userId").isNull(), "no_time_or_user")
+               .otherwise("unmatched"))
+    found = stored(star.matched_plays(bound.where("_reason is null"), staging_songs_rows(raw),
+                                      keep=["path"]).groupBy(*star.FACT_COLUMNS, "path").agg(lines()))
+    by_path = found.groupBy("path").agg(F.sum("n").alias("n"))
+    loaded = found.groupBy(*star.FACT_COLUMNS).agg(F.min("path").alias("path")).groupBy("path").agg(lines())
+    # Matched lines leave the unmatched ones, and loaded lines leave the merged ones.
+    parts = [blank.groupBy("path").agg(lines()).select("path", F.lit("blank").alias("outcome"), "n"),
+             bound.groupBy("path", outcome.alias("outcome")).agg(lines())]
+    for rows, name, sign in ((by_path, "unmatched", -1), (by_path, "merged", 1), (loaded, "merged", -1),
+                             (loaded, "loaded", 1)):
+        parts.append(rows.select("path", F.lit(name).alias("outcome"), (sign * F.col("n")).alias("n")))
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
+    return (counts.groupBy("path", "outcome").agg(F.sum("n").alias("n_lines"))
+            .where(F.col("n_lines") > 0))
+
+
 def level_history(events: DataFrame) -> DataFrame:
     """Validity periods of each user's subscription level (a slowly changing dimension).
 

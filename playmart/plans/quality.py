@@ -13,9 +13,10 @@ from playmart.functions.decimals import round5
 from playmart.functions.text import loose_key
 from playmart.functions.time import utc_date
 from playmart.operators.dedup import first_by_order
+from playmart.operators.graph import connected_components
 from playmart.plans.star import catalogue_match_keys, plays
 from playmart.plans.star import build_dim_artist
-
+from playmart.session import stored
 
 
 def _rows() -> F.Column:
@@ -131,6 +132,46 @@ def recover_unmatched_plays(events: DataFrame, songs: DataFrame, tolerance: str
         "song", "artist", "length", "plays", "song_id", "artist_id", "difference")
 
 
+def unify_songs(song_records: DataFrame, within: int = 2) -> DataFrame:
+    """Song ids that mean the same recording: ``song_id, recording_id, n_song_ids, n_records``.
+
+    Records are one recording when they share their id, or their title and artist but for case, outer
+    white space and Unicode form, with durations at most ``within`` seconds apart. Such links
+    carry on, and the smallest id names the recording.
+
+    Records are not compared with each other. Durations are cut into steps of ``within`` seconds: all
+    records of a title in one step are near each other, and two steps next to each other are linked when
+    the end of one is near the start of the other. Songs hang on their steps, so a title with many
+    records has no more links than records.
+    """
+    known = song_records.where("song_id is not null")
+    described = known.select("song_id", "title", "artist_name", round5(F.col("duration")).alias("duration")
+                             ).dropna().distinct()
+    keyed = described.select("song_id", "duration", loose_key(F.col("title")).alias("title"),
+                             loose_key(F.col("artist_name")).alias("artist"),
+                             F.floor(F.col("duration") / within).cast("long").alias("step"))
+
+    def node(step: F.Column) -> F.Column:
+        # Sorts after every song, so that a song names the component.
+        return F.concat(F.lit("step:"), F.sha2(F.to_json(F.array("title", "artist", step.cast("string"))), 256))
+
+    keyed = stored(keyed.withColumn("node", node(F.col("step"))))
+    steps = keyed.groupBy("title", "artist", "step", "node").agg(
+        F.min("duration").alias("low"), F.max("duration").alias("high"))
+    after = steps.select("title", "artist", (F.col("step") - 1).alias("step"),
+                         F.col("node").alias("next"), F.col("low").alias("next_low"))
+    links = steps.join(after, ["title", "artist", "step"]).where(F.col("next_low") - F.col("high") <= within)
+    song = F.concat(F.lit("song:"), "song_id")
+    edges = keyed.select(song.alias("src"), F.col("node").alias("dst")).distinct().unionByName(
+        links.select(F.col("node").alias("src"), F.col("next").alias("dst")))
+    found = connected_components(edges).where(F.col("node").startswith("song:")).select(
+        F.expr("substring(node, 6)").alias("song_id"), F.expr("substring(component, 6)").alias("_first"))
+    songs = known.groupBy("song_id").agg(_rows().alias("_n")).join(found, "song_id", "left").select(
+        "song_id", F.coalesce("_first", "song_id").alias("recording_id"), "_n")
+    sizes = songs.groupBy("recording_id").agg(_rows().alias("n_song_ids"), F.sum("_n").alias("n_records"))
+    return songs.join(sizes, "recording_id").select("song_id", "recording_id", "n_song_ids", "n_records")
+
+
 def song_id_conflicts(song_records: DataFrame) -> DataFrame:
     """Song ids whose records disagree on title, artist, year or duration."""
     s = song_records.where(F.col("song_id").isNotNull())

@@ -41,7 +41,7 @@ def catalogue_match_keys(songs: DataFrame) -> DataFrame:
                           ["song_id", "artist_id"], ["song_id", "artist_id"])
 
 
-def _fact_projection(matched: DataFrame, song_id_col: str) -> DataFrame:
+def _fact_projection(matched: DataFrame, song_id_col: str, keep: list[str]) -> DataFrame:
     """The fact's columns. A session id above the int range is null; the play stays."""
     return matched.select(
         epoch_to_second("ts").alias("start_time"),
@@ -52,29 +52,33 @@ def _fact_projection(matched: DataFrame, song_id_col: str) -> DataFrame:
         F.col("sessionId").try_cast("int").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     )
 
 
-def matched_plays(events: DataFrame, songs: DataFrame, literal: bool = False) -> DataFrame:
+def matched_plays(events: DataFrame, songs: DataFrame, literal: bool = False,
+                  keep: list[str] | None = None) -> DataFrame:
     """Plays joined to the catalogue on exact title, artist name and duration.
 
     Corrected: each play meets at most one record (see ``catalogue_match_keys``). Literal: each
     play meets every record with its key, one row per distinct artist id, and keeps the title in
-    ``song_id``. Unmatched plays drop out, as in an inner join.
+    ``song_id``. Unmatched plays drop out, as in an inner join. ``keep`` names further columns of the
+    events to carry along.
     """
+    keep = keep or []
     p = plays(events).select("ts", "userId", "level", "song", "artist", "length", "sessionId",
-                             "location", "userAgent")
+                             "location", "userAgent", *keep)
     if literal:
         cat = (songs.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                             F.col("duration").alias("length"), "artist_id")
                .where(F.col("song").isNotNull() & F.col("artist").isNotNull()
                       & F.col("length").isNotNull())
                .distinct())
-        return _fact_projection(p.join(cat, ["song", "artist", "length"]), "song")
+        return _fact_projection(p.join(cat, ["song", "artist", "length"]), "song", keep)
     cat = catalogue_match_keys(songs).select(
         F.col("title").alias("song"), F.col("artist_name").alias("artist"),
         F.col("duration").alias("length"), F.col("song_id").alias("cat_song_id"), "artist_id")
-    return _fact_projection(p.join(cat, ["song", "artist", "length"]), "cat_song_id")
+    return _fact_projection(p.join(cat, ["song", "artist", "length"]), "cat_song_id", keep)
 
 
 def build_fact_songplay(events: DataFrame, songs: DataFrame, profile: str = schemas.CORRECTED,
