@@ -27,8 +27,11 @@ BEAM = 120
 
 
 def _vectors(blobs: pa.ChunkedArray) -> np.ndarray:
-    data = b"".join(blobs.to_pylist())
-    return np.frombuffer(data, np.float16).reshape(len(blobs), -1).astype(np.float32)
+    """Vectors stored as their length in single precision and their direction in half precision, so
+    that one large vector takes no digits from the others."""
+    data = np.frombuffer(b"".join(blobs.to_pylist()), np.uint8).reshape(len(blobs), -1)
+    length = np.ascontiguousarray(data[:, :4]).view(np.float32)
+    return np.ascontiguousarray(data[:, 4:]).view(np.float16).astype(np.float32) * length
 
 
 def _pairs(u: np.ndarray, w: np.ndarray, d: np.ndarray) -> pa.Table:
@@ -41,7 +44,7 @@ def _halves(batches, centre: np.ndarray, bits: int):
     planes = np.random.default_rng(17).normal(size=(len(centre), STARTS, bits))
     for batch in batches:
         x = _vectors(pa.chunked_array([batch.column("v")])) - centre
-        side = np.einsum("nd,dsb->nsb", x, planes) > 0
+        side = (x @ planes.reshape(len(centre), STARTS * bits)).reshape(len(x), STARTS, bits) > 0
         code = (side << np.arange(bits)).sum(axis=2) * STARTS + np.arange(STARTS)
         rows = np.repeat(np.arange(batch.num_rows), STARTS)
         yield pa.RecordBatch.from_arrays(
@@ -66,6 +69,18 @@ def _meet_in_bucket(table: pa.Table) -> pa.Table:
     return _pairs(*(np.concatenate(c) for c in zip(*found))) if found else _pairs([], [], [])
 
 
+def _meet_sample(batches, ids: np.ndarray, x: np.ndarray):
+    """The nearest of each vector within a sample."""
+    square, k = (x ** 2).sum(axis=1), min(NEAR, len(ids) - 1)
+    for batch in batches:
+        own, v = batch.column("id").to_numpy(), _vectors(pa.chunked_array([batch.column("v")]))
+        d = np.maximum((v ** 2).sum(axis=1)[:, None] + square - 2 * v @ x.T, 0)
+        d[own[:, None] == ids] = np.inf
+        best = np.argsort(d, axis=1, kind="stable")[:, :k]
+        yield from _pairs(np.repeat(own, k), ids[best].ravel(),
+                          np.take_along_axis(d, best, 1).ravel()).to_batches()
+
+
 def _meet_at_nodes(table: pa.Table) -> pa.Table:
     """Lets all that meet at a node look at each other; returns who is nearer than before."""
     table = table.sort_by([("at", "ascending"), ("id", "ascending")])
@@ -100,16 +115,23 @@ def _nearest(edges: DataFrame, key: str, other: str, n: int) -> DataFrame:
 
 def neighbour_graph(nodes: DataFrame, dimensions: int) -> DataFrame:
     """Edges ``u, w, d`` from each node to its nearest ones, ``d`` being the squared distance.
-    Takes ``id`` and ``v``, the vector as half-precision bytes."""
+    Takes ``id`` and ``v``, the vector as ``_packed`` bytes."""
     n = nodes.count()
     bits = max(0, int(np.ceil(np.log2(max(n, 1) / TILE))))
-    sample = nodes.orderBy(F.xxhash64("id")).limit(1000).select("v").toArrow()
-    centre = _vectors(sample["v"]).mean(axis=0) if n else np.zeros(dimensions)
+    sample = nodes.orderBy(F.xxhash64("id")).limit(1000).select("id", "v").toArrow()
+    known = _vectors(sample["v"]) if n else np.zeros((0, dimensions))
+    centre = np.median(known, axis=0) if n else np.zeros(dimensions)
     start = (nodes.mapInArrow(partial(_halves, centre=centre, bits=bits),
                               "bucket long, id long, v binary")
              .groupBy("bucket").applyInArrow(_meet_in_bucket, "u long, w long, d float"))
     edges = _nearest(start.groupBy("u", "w").agg(F.min("d").alias("d")), "u", "w",
                      NEAR).checkpoint()
+    if n > 1:
+        # A vector alone on its side of all planes starts from the sample.
+        lonely = nodes.join(edges.select(F.col("u").alias("id")).distinct(), "id", "left_anti")
+        edges = edges.unionByName(lonely.mapInArrow(
+            partial(_meet_sample, ids=sample["id"].to_numpy(), x=known),
+            "u long, w long, d float")).checkpoint()
     blocks = max(1, n * 2 * NEAR // 40_000)
     while n > NEAR + 1:
         reach = edges.groupBy("u").agg(F.when(F.count("w") >= NEAR, F.max("d")).otherwise(
@@ -137,12 +159,18 @@ def _distance(a: str, b: str) -> F.Column:
                               lambda s, x: s + x))
 
 
-def _half(batches):
+def _packed(batches):
     for batch in batches:
-        blobs = [np.array(v, np.float32) for v in batch.column("e").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([v.astype(np.float16).tobytes() for v in blobs],
-                                          pa.binary())], names=["id", "v"])
+        blobs = []
+        for v in batch.column("e").to_pylist():
+            v = np.array(v, float)
+            most = np.abs(v).max()
+            length = np.linalg.norm(v / most)
+            # Squares of these lengths stay within single precision.
+            blobs.append(np.clip(most * length, 1e-15, 1e15).astype(np.float32).tobytes()
+                         + (v / most / length).astype(np.float16).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(blobs, pa.binary())],
+                                         names=["id", "v"])
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
@@ -169,10 +197,10 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> Dat
         F.collect_list("vec_id")).alias("ids"))
     # An id may have several vectors, so nodes are named by the vector as well.
     nodes = named.select(F.xxhash64("first", "e").alias("id"), "e", "ids").checkpoint()
-    scale = nodes.agg(F.max(F.array_max(F.transform("e", F.abs)))).first()[0] or 1.0
-    halves = nodes.select("id", F.transform("e", lambda x: x / scale).alias("e")).mapInArrow(
-        _half, "id long, v binary").checkpoint()
-    graph = neighbour_graph(halves, dimensions).select("u", "w")
+    scale = nodes.agg(F.percentile_approx(F.array_max(F.transform("e", F.abs)), 0.5)).first()[0] or 1.0
+    packed = nodes.select("id", F.transform("e", lambda x: x / scale).alias("e")).mapInArrow(
+        _packed, "id long, v binary").checkpoint()
+    graph = neighbour_graph(packed, dimensions).select("u", "w")
     graph = graph.unionByName(graph.select(F.col("w").alias("u"), F.col("u").alias("w"))
                               ).distinct().checkpoint()
 
