@@ -88,17 +88,21 @@ def _likelihoods(batches: Iterator[pa.RecordBatch], profiles: np.ndarray, keep:
             names=[*keep, "letters", "likelihood"])
 
 
-def learn_profiles(docs: DataFrame, sample_rows: int, most_languages: int
-                   ) -> tuple[list[str], np.ndarray]:
-    """The declared languages, most frequent first, and their log probabilities of letter triples,
-    with those of unknown text as a last row."""
+def learn_profiles(docs: DataFrame, sample_texts: int) -> tuple[list[str], np.ndarray]:
+    """All declared languages, most frequent first, and their log probabilities of letter triples,
+    with those of unknown text as a last row. Each is learned from about ``sample_texts`` of its own
+    texts, or from all where it has fewer, so a rare language is known as well as a common one."""
     known = docs.where("declared is not null and text is not null").select("declared", "text")
-    share = max(1, known.count() // sample_rows)
-    counts = (known.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-              .mapInArrow(_count, "declared string, triple int, n long")
-              .groupBy("declared").agg(F.sum("n").alias("total"), F.collect_list(
-                  F.struct("triple", "n")).alias("triples"))
-              .orderBy(F.desc("total"), "declared").limit(most_languages).collect())
+    sizes = {r["declared"]: r["count"] for r in known.groupBy("declared").count().collect()}
+    shares = [F.lit(x) for name, n in sizes.items() if n >= 2 * sample_texts
+              for x in (name, n // sample_texts)]
+    if shares:
+        share = F.coalesce(F.try_element_at(F.create_map(*shares), F.col("declared")), F.lit(1))
+        known = known.where(F.pmod(F.xxhash64("text"), share) == 0)
+    totals = (known.mapInArrow(_count, "declared string, triple int, n long")
+              .groupBy("declared").agg(F.collect_list(F.struct("triple", "n")).alias("triples"))
+              .collect())
+    counts = sorted(totals, key=lambda r: (-sizes[r.declared], r.declared))
     profiles = np.full((len(counts) + 1, TRIPLES), UNKNOWN)
     for k, row in enumerate(counts):
         seen = np.full(TRIPLES, 0.05)
@@ -120,7 +124,7 @@ def _shares(rows: DataFrame, key: str, n: int, towards: Column, weight: float) -
             "s", F.lit(0.0), lambda a, b: a + b)).alias(f"{key}_share"))
 
 
-def identify_languages(docs: DataFrame, sample_rows: int = 20_000, most_languages: int = 60,
+def identify_languages(docs: DataFrame, sample_texts: int = 3_000,
                        least: float = 0.5, weight: float = 5.0) -> DataFrame:
     """The language of every text, and whether it is sure enough to keep.
 
@@ -133,7 +137,7 @@ def identify_languages(docs: DataFrame, sample_rows: int = 20_000, most_language
     occur.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    names, profiles = learn_profiles(docs, sample_rows, most_languages)
+    names, profiles = learn_profiles(docs, sample_texts)
     n, keep = len(profiles), ["doc_id", "text_hash", "declared", "suffix", "host"]
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash"),
