@@ -29,12 +29,16 @@ SPOKEN = LETTERS.copy()
 SPOKEN[0x30:0x3A] = True
 
 #: Steps of a walk and how many of them are sampled. A walk needs as many words up to the item's
-#: end as it has steps; shorter items are not searched: so few words occur by chance.
-WALKS = {5: 5, 12: 7}
-#: Hashes of each kind, and words between the places of an item where walks begin. With these,
+#: end as it has steps.
+STEPS, SAMPLED = 12, 7
+#: Walks from each place, and words between the places of an item where walks begin. With these,
 #: items with a tenth of their words edited are nearly always met, and over nine in ten of those
 #: with a fifth edited.
 REPEATS, STRIDE = 4, 4
+#: Items of fewer words have too few places for that. They are cut into one part more than they may have
+#: edits, so one part is untouched, and walks that always move on find it. Items of fewer than
+#: LEAST words are not searched: so few words occur by chance.
+SHORT, LEAST = 24, 3
 LONGEST = 120
 
 
@@ -84,9 +88,13 @@ class ItemIndex:
             parts = max(1, -(-(b - a) // LONGEST))
             cuts = np.linspace(a, b, parts + 1).astype(int)
             for c, d in zip(cuts[:-1], cuts[1:]):
-                if d - c >= min(WALKS):
-                    places += [(len(self.ids), p - c, p, d - p)
-                               for p in range(c, d - min(WALKS) + 1, STRIDE)]
+                n = d - c
+                if n >= SHORT:
+                    places += [(len(self.ids), p - c, p, 0) for p in range(c, d - STEPS + 1, STRIDE)]
+                elif n >= LEAST:
+                    few = n // (n * (100 - percent) // 100 + 1)
+                    places += [(len(self.ids), p - c, p, few) for p in range(c, d - few + 1, few)]
+                if n >= LEAST:
                     self.ids.append(item)
                     self.pieces.append(symbols[c:d])
         self.places = np.array(places, np.int64).reshape(-1, 4)
@@ -97,19 +105,17 @@ class ItemIndex:
         if len(lengths):
             self.bag[self._slots(np.repeat(np.arange(len(lengths)), lengths),
                                  np.concatenate(self.pieces))] = True
-        padded = np.concatenate([symbols, np.zeros(max(WALKS), symbols.dtype)])
+        padded = np.concatenate([symbols, np.zeros(SHORT, symbols.dtype)])
         self.walks = []
-        for steps in WALKS:
-            # The last words of an item and short items take the short walk.
-            short = lengths[self.places[:, 0]] < max(WALKS)
-            mine = np.flatnonzero(short if steps < max(WALKS)
-                                  else ~short & (self.places[:, 3] >= steps))
-            for _ in range(REPEATS if len(mine) else 0):
+        for part in np.unique(self.places[:, 3]):
+            mine = np.flatnonzero(self.places[:, 3] == part)
+            for _ in range(1 if part else REPEATS):
                 # The first step is always sampled, so most windows leave there.
-                later = rnd.choice(np.arange(1, steps), WALKS[steps] - 1, replace=False)
-                walk = _Walk(np.array([0, *np.sort(later)]), rnd.integers(
-                    0, 2, (steps, len(self.vocabulary) + 1), np.int32))
-                walk.allowed = [np.zeros(len(self.vocabulary) + 1, bool) for _ in walk.steps]
+                later = rnd.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False)
+                size = len(self.vocabulary) + 1
+                walk = (_Walk(np.arange(part), np.ones((part, size), np.int32)) if part else
+                        _Walk(np.array([0, *np.sort(later)]), rnd.integers(0, 2, (STEPS, size), np.int32)))
+                walk.allowed = [np.zeros(size, bool) for _ in walk.steps]
                 _, keys = _walk(walk, padded, self.places[mine, 2], prune=False)
                 order = np.argsort(keys)
                 walk.keys, walk.places = keys[order], mine[order]
@@ -128,7 +134,7 @@ class ItemIndex:
     def candidates(self, symbols: np.ndarray) -> np.ndarray:
         """Distinct pairs of piece and word position where the piece may begin."""
         found = [np.zeros((0, 2), np.int64)]
-        padded = np.concatenate([symbols, np.zeros(max(WALKS), symbols.dtype)])
+        padded = np.concatenate([symbols, np.zeros(SHORT, symbols.dtype)])
         opening = np.zeros(len(self.vocabulary) + 1, bool)
         for walk in self.walks:
             opening |= walk.allowed[0]
@@ -219,8 +225,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, percent: int = 80,
     Takes ``doc_id, text`` and ``item_id, text``. Returns a row for each document and item:
     ``doc_id, item_id, edits, words, at_word``, where ``edits`` words of the item's ``words`` differ
     from the document around its word ``at_word``. An item is found when at least ``percent`` of its
-    words are as in the item. Items of fewer than five words are not searched; items of over 120
-    are searched in pieces, and one piece counts. Null and empty texts hold nothing; repeated rows
+    words are as in the item, so those of three or four words only word for word. Items of one or two
+    words are not searched; items of over 120 are searched in pieces, and one piece counts. Null and empty texts hold nothing; repeated rows
     give one row; rows without an id are reported under a null id.
 
     The items are held in memory by every task. Where they have more than ``pass_chars``

@@ -27,6 +27,27 @@ def test_text_shared_by_a_host_is_template(spark):
     assert got[7][0] == "Our shop is open all week from nine to five"
 
 
+def test_parts_of_an_article_stay_whatever_their_names():
+    html = ('<div class="content has-sidebar"><article><h2 id="social-impact">Impact</h2>'
+            '<section id="related-work"><p>Others</p></section><section id="comments">c</section>'
+            '<div class="share-buttons">s</div></article></div><div class="sidebar">x</div>')
+    assert text_blocks(html) == [("Impact", True), ("Others", True)]
+    assert text_blocks('<div class="page banner"><b>top</b><main><p>Text</p></main></div>') == [("Text", True)]
+    assert text_blocks('<p>Text</p><div class="comments"><article>reply</article></div>') == [("Text", False)]
+
+
+def test_only_blocks_covered_as_a_whole_are_template(spark):
+    def own(i, n):
+        return " ".join(f"w{i}x{k}" for k in range(n))
+    menu = "".join(f"<li>{w}</li>" for w in ("Home", "News", "Shop", "Jobs", "Press", "Contact"))
+    opening = "all of our stories begin with the very same twelve words here"
+    pages = [(i, f"https://a.example/{i}", f"<ul>{menu}</ul><p>{opening} {own(i, 300)}</p>")
+             for i in range(4)]
+    got = {r.page_id: r.text for r in main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{opening} {own(i, 300)}" for i in range(4)}
+
+
 def exact(ids, x, query, k=10):
     d = np.sqrt(((x - x[query]) ** 2).sum(axis=1))
     return [(int(ids[i]), float(d[i])) for i in np.lexsort((ids, d)) if i != query][:k]
@@ -50,3 +71,21 @@ def test_neighbours_match_exact_search(spark):
         hits += len({v for v, _ in found} & {v for v, _ in want})
     assert hits >= 0.95 * 10 * len(got)
     assert [v for v, _ in got[1600]] == [1500 + 5 * k for k in range(10)]
+
+
+def test_outliers_and_huge_values_find_neighbours(spark):
+    rnd = np.random.default_rng(2)
+    centres = rnd.normal(size=(20, 12)) * 9
+    x = np.repeat(centres, 130, axis=0) + rnd.normal(size=(2600, 12)) * 0.1
+    x[::260] = rnd.normal(size=(10, 12)) * 40
+    x[7] = 1e9
+    ids = np.arange(len(x)) * 5
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)],
+                               "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(df, every=1300).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert got.keys() == {int(i) for i in ids if i % 1300 == 0}
+    assert all(len(found) == 10 for found in got.values())
+    hits = sum(len(found & {v for v, _ in exact(ids, x, q // 5)}) for q, found in got.items())
+    assert hits >= 9 * len(got)
