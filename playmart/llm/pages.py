@@ -2,10 +2,9 @@
 
 Markup names much of what is not article: menus, forms, footers, adverts. The rest of a site's
 template looks like any other text, but it stands on many pages. So the words of all pages of a host
-are searched for long repeated substrings with a suffix array: suffixes that begin at text blocks, and
-again every few words within a long block, are sorted, and neighbours in that order show how far a text
-repeats one on another page. A block goes only when such repeats cover all of its words, so one that
-merely opens like another stays whole. A declared article is trusted further: there, only text on at
+are searched for long repeated substrings with a suffix array: the suffixes that begin at text blocks
+are sorted, and neighbours in that order show how far a text repeats one on another page. A block goes
+only when such repeats cover all of its words, so one that merely opens like another stays whole. A declared article is trusted further: there, only text on at
 least half of the host's pages is template.
 
 The suffixes are sorted in pieces that share their first words, so a large host is spread over many
@@ -27,8 +26,8 @@ from pyspark.sql import functions as F
 
 from playmart.session import ensure_checkpoint_dir, stored
 
-#: Words of a suffix that are compared, after which the next one begins, and the fewest that count as
-#: a long substring.
+#: Words of a suffix that are compared, and the fewest that count as a long substring. The last place
+#: of a suffix stands for the whole rest of its first block, so long blocks are compared to their end.
 REACH, LEAST = 12, 6
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>"
@@ -139,8 +138,11 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stream = np.array([crc32(w.encode()) or 1 for b in words for w in b] + [0] * REACH, ">u4")
             page, begin, key, host = crc32(stream.tobytes()), 0, key.as_py(), host.as_py()
             for (_, article), b in zip(blocks, words):
-                rows += [(key, host, page, at, article, stream[at:at + REACH].tobytes())
-                         for at in range(begin, begin + len(b), REACH)]
+                suffix = stream[begin:begin + REACH]
+                if len(b) > REACH:
+                    rest = stream[begin + REACH - 1:begin + len(b)]
+                    suffix = np.append(suffix[:-1], np.array(crc32(rest.tobytes()) or 1, ">u4"))
+                rows.append((key, host, page, begin, article, suffix.astype(">u4").tobytes()))
                 begin += len(b)
         columns = list(zip(*rows)) or [()] * 6
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
@@ -195,10 +197,13 @@ def _kept(html: str, runs: list[dict]) -> list[str]:
     blocks = text_blocks(html)
     if not runs:
         return [text for text, _ in blocks]
-    ends = np.cumsum([0] + [text.count(" ") + 1 for text, _ in blocks])
+    sizes = [text.count(" ") + 1 for text, _ in blocks]
+    ends = np.cumsum([0] + sizes)
+    size_at = dict(zip(ends.tolist(), sizes))
     covered = np.zeros((2, ends[-1]), bool)
     for run in runs:
-        covered[int(run["article"]), run["at"]:run["at"] + run["shared"]] = True
+        n = max(REACH, size_at[run["at"]]) if run["shared"] == REACH else run["shared"]
+        covered[int(run["article"]), run["at"]:run["at"] + n] = True
     return [text for (text, article), a, b in zip(blocks, ends[:-1], ends[1:])
             if not covered[int(article), a:b].all()]
 
