@@ -49,7 +49,12 @@ def overlapping_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFr
     x = sets.select(F.col("node").alias("a"), F.col("hashes").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("hashes").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
-        partial(_overlapping, percent=percent), "a binary, b binary")
+        partial(_overlapping, percent=percent), _links(sets))
+
+
+def _links(sets: DataFrame) -> str:
+    kind = sets.schema["node"].dataType.simpleString()
+    return f"a {kind}, b {kind}"
 
 
 def _compare_tile(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
@@ -68,7 +73,8 @@ def _compare_tile(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
             linked = np.flatnonzero(100 * both >= percent * (len(mine) + sizes - both))
             found += {clusters[i]: (node, nodes[i]) for i in linked if clusters[i] != own}.values()
     a, b = zip(*found) if found else ((), ())
-    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+    kind = left.schema.field("node").type
+    return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
 
 
 def _spread(rows: DataFrame, own: str, others: str, count: str) -> DataFrame:
@@ -117,7 +123,8 @@ def _rare_hashes(items: DataFrame, percent: int) -> DataFrame:
                 [batch.column("component").take(pa.array(owner)),
                  pa.array(np.concatenate(rare) if rare else np.zeros(0, np.int64))],
                 ["component", "hash"])
-    return items.select("component", "hashes").mapInArrow(pick, "component binary, hash long")
+    kind = items.schema["component"].dataType.simpleString()
+    return items.select("component", "hashes").mapInArrow(pick, f"component {kind}, hash long")
 
 
 def _described(items: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -135,7 +142,7 @@ def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], l
     ``members`` has ``bucket, node, about``, a row for each bucket an item lies in; ``about`` is a
     small struct, the same for all rows of a node. ``distance`` estimates from two such structs
     how far two items are apart; pivots beyond ``limit`` are not tried. ``sets`` has ``node`` and
-    ``hashes``, the item's sorted distinct 64-bit hashes as bytes. Nodes are binary.
+    ``hashes``, the item's sorted distinct 64-bit hashes as bytes. Nodes are numbers or binary.
     """
     members = members.transform(stored)
     pivots = members.groupBy("bucket").agg(
@@ -184,7 +191,7 @@ def clusters(members: DataFrame, distance: Callable[[Column, Column], Column], l
     inside = _spread(filled, "j", "i", "n_i")
     key = ["family", "i", "j"]
     late = outside.groupBy(*key).cogroup(inside.groupBy(*key)).applyInArrow(
-        lambda left, right: _compare_tile(left, right, percent), "a binary, b binary").transform(stored)
+        lambda left, right: _compare_tile(left, right, percent), _links(sets)).transform(stored)
     if late.isEmpty():
         return merged
     known = merged.select(F.col("node").alias("a"), F.col("component").alias("b"))

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from playmart.llm.words import Words, mix, word_blocks
 from playmart.session import ensure_checkpoint_dir, stored
 
 REACH, BANDS = 4, 3
+KEYS = [f"key{i}" for i in range(BANDS)]
 _SALTS = np.random.default_rng(5).integers(1, 2**63, BANDS, dtype=np.uint64)
 
 
@@ -70,43 +70,40 @@ def _band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
                     axis=1).view(np.int64)
 
 
-def _post(batches: Iterator[pa.RecordBatch], size: int, least: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in word_blocks(batch.column("text")):
-            _, _, row, hashes, first = _shingled(words, size, least)
-            keys = _band_keys(hashes, first)
-            ends = np.searchsorted(row, np.arange(words.hi - words.lo + 1)) * BANDS
-            yield pa.RecordBatch.from_arrays([
-                *(batch.column(c).slice(words.lo, words.hi - words.lo)
-                  for c in ("doc_id", "text_hash")),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel())),
-            ], names=["doc_id", "text_hash", "keys"])
+def _distinct(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each paragraph in order, and where each paragraph's begin (one entry
+    more than paragraphs)."""
+    owner = np.repeat(np.arange(len(first)), np.diff(first, append=len(hashes)))
+    hashes = hashes[np.lexsort((hashes, owner))]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[new], np.append(0, np.cumsum(np.bincount(owner[new], minlength=len(first))))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], size: int, least: int, whole: bool
              ) -> Iterator[pa.RecordBatch]:
     """The paragraphs of each text: where they stand and their band keys or, if ``whole``, their
-    hashes."""
+    hashes. Paragraphs with the same set of hashes have the same ``node``."""
     for batch in batches:
         for words in word_blocks(batch.column("text")):
             begin, end, row, hashes, first = _shingled(words, size, least)
-            sets = [np.unique(hashes[a:b]).tobytes()
-                    for a, b in zip(first, np.append(first[1:], len(hashes)))]
-            node = pa.array([blake2b(s, digest_size=8).digest() for s in sets], pa.binary())
+            if not len(begin):
+                continue
+            values, at = _distinct(hashes, first)
+            node = pa.array(np.add.reduceat(mix(values), at[:-1]).view(np.int64))
             if whole:
-                yield pa.RecordBatch.from_arrays([node, pa.array(sets, pa.binary())],
-                                                 ["node", "hashes"])
+                sets = pa.Array.from_buffers(pa.binary(), len(begin), [
+                    None, pa.py_buffer((at * 8).astype(np.int32)), pa.py_buffer(values)])
+                yield pa.RecordBatch.from_arrays([node, sets], ["node", "hashes"])
                 continue
             where = pa.array(row + words.lo)
-            keys = _band_keys(hashes, first)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(where), batch.column("text_hash").take(where),
                 pa.array((begin - words.first[row]).astype(np.int32)),
                 pa.array((end - begin).astype(np.int32)), node,
-                pa.array([len(s) // 8 for s in sets], pa.int32()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1) * BANDS, pa.int32()),
-                                         pa.array(keys.ravel())),
-            ], names=["doc_id", "text_hash", "at_word", "words", "node", "n", "keys"])
+                pa.array(np.diff(at).astype(np.int32)),
+                *(pa.array(k) for k in _band_keys(hashes, first).T.copy()),
+            ], names=["doc_id", "text_hash", "at_word", "words", "node", "n", *KEYS])
 
 
 def repeated_passages(docs: DataFrame, size: int = 5, percent: int = 80, least: int = 6,
@@ -119,52 +116,49 @@ def repeated_passages(docs: DataFrame, size: int = 5, percent: int = 80, least:
     removed, from that one. Paragraphs count as repeated when their sets of ``size``-word shingles
     overlap by ``percent``; those of fewer than ``least`` words never do, nor does what repeats only
     within one document, and stretches of fewer than ``shortest`` words are left out. Null and empty
-    texts have no rows. Rows that repeat an id are one document.
+    texts have no rows. Rows that repeat an id are one document. Rows without an id may repeat others
+    and never hold a passage first.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash")).where("text is not null")
-    posted = given.mapInArrow(partial(_post, size=size, least=least),
-                              "doc_id long, text_hash long, keys array<long>").transform(stored)
-    exploded = posted.select("doc_id", "text_hash", F.explode("keys").alias("key"))
-    # A key is of interest when two documents have it; smallest and largest id tell without a list.
-    common = (exploded.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("key")).transform(stored)
-    touched = exploded.join(common, "key", "left_semi").select("doc_id", "text_hash").distinct()
-    texts = given.join(touched.transform(stored), ["doc_id", "text_hash"], "left_semi")
-    pieces = texts.mapInArrow(
+    pieces = given.mapInArrow(
         partial(_cut_out, size=size, least=least, whole=False),
-        "doc_id long, text_hash long, at_word int, words int, node binary, n int, keys array<long>")
-    keyed = pieces.withColumn("key", F.explode("keys")).join(common, "key", "left_semi").select(
-        "doc_id", "text_hash", "at_word", "words", "node", "n", "key").transform(stored)
-    # Equal paragraphs are one node. Hashes are needed only where unequal ones met.
-    met = (keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-           .where("a <> b").select("key"))
-    members = (keyed.join(met, "key", "left_semi").groupBy("key", "node").agg(
-        F.first("n").alias("n"), F.min(F.struct("doc_id", "text_hash")).alias("found")).transform(stored))
-    sources = members.groupBy("node").agg(F.min("found").alias("found")).select(
-        "node", "found.*").transform(stored)
-    sets = (texts.join(sources.select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"],
+        "doc_id long, text_hash long, at_word int, words int, node long, n int, "
+        + ", ".join(f"{k} long" for k in KEYS)).transform(stored)
+    # Equal paragraphs are one node from here on, so a passage that everyone copied is one row.
+    nodes = pieces.groupBy("node").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"),
+        *(F.min(c).alias(c) for c in ("n", *KEYS))).transform(stored)
+    posted = nodes.select(F.explode(F.array(*KEYS)).alias("bucket"), "node", "n")
+    met = (posted.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+           .where("a <> b").select("bucket")).transform(stored)
+    members = posted.join(met, "bucket", "left_semi").select(
+        "bucket", "node", F.struct("n").alias("about")).transform(stored)
+    compared = nodes.join(members, "node", "left_semi").select("node", "first_doc_id").transform(stored)
+    sets = (given.join(compared.select(F.col("first_doc_id").alias("doc_id")).distinct(), "doc_id",
                        "left_semi")
             .mapInArrow(partial(_cut_out, size=size, least=least, whole=True),
-                        "node binary, hashes binary")
-            .join(sources.select("node"), "node", "left_semi").dropDuplicates(["node"]).transform(stored))
-    members = members.select(F.col("key").alias("bucket"), "node", F.struct("n").alias("about"))
+                        "node long, hashes binary")
+            .join(compared, "node", "left_semi").dropDuplicates(["node"]).transform(stored))
 
     def distance(a: Column, b: Column) -> Column:
         return F.when(100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"]),
                       F.abs(a["n"] - b["n"]))
 
     linked = clusters(members, distance, 1 << 30, sets, percent)
-    found = (keyed.drop("n", "key").distinct().join(linked, "node", "left")
-             .withColumn("cluster", F.coalesce("component", "node")))
-    spans = found.groupBy("cluster").agg(
-        F.min(F.struct("doc_id", "at_word")).alias("origin"), F.max("doc_id").alias("last")
-    ).where("origin.doc_id < last")
+    named = nodes.select("node", "first_doc_id", "last_doc_id").join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("cluster"), "first_doc_id", "last_doc_id")
+    spans = named.groupBy("cluster").agg(
+        F.min("first_doc_id").alias("first_doc_id"), F.max("last_doc_id").alias("last_doc_id")
+    ).where("first_doc_id < last_doc_id").drop("last_doc_id")
+    repeated = named.select("node", "cluster").join(spans, "cluster").transform(stored)
+    found = (pieces.select("doc_id", "text_hash", "at_word", "words", "node").join(repeated, "node")
+             .drop("node").repartition("doc_id").distinct())
+    earliest = F.min("at_word").over(Window.partitionBy("doc_id", "cluster"))
+    marked = found.withColumn("repeats", ~(F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
+                                           & (F.col("at_word") == earliest)))
     own = Window.partitionBy("doc_id", "text_hash").orderBy("at_word")
-    marked = found.join(spans, "cluster").select(
-        "doc_id", "text_hash", "at_word", "words", F.col("origin.doc_id").alias("first_doc_id"),
-        (F.struct("doc_id", "at_word") != F.col("origin")).alias("repeats"))
     before = F.lag(F.struct(F.col("at_word") + F.col("words"), "first_doc_id", "repeats")).over(own)
     # Paragraphs too short to be compared do not part a passage.
     joins = ((F.col("at_word") - before["col1"] < least)
