@@ -7,7 +7,8 @@ and documents are taken in order of their keys until the budget is spent.
 
 The order within a source is found in parts. Keys are cut into parts of some thousand documents;
 part sums give each part its offset, and only within a part are documents sorted. So the
-largest source is spread over as many tasks as it has parts.
+largest source is spread over as many tasks as it has parts. How the keys of a source are spread
+follows from its quality weights, so parts are alike in size for good and for poor sources.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from playmart.session import ensure_checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Marks that are common in damaged text and rare in prose.
 MARKS = r"[%&$#*|!<>{}\[\]\\^~]"
+#: Quality weights are counted in tenths to tell how keys are spread.
+LEVELS = [k / 10 for k in range(1, 11)]
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -63,6 +66,24 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float,
         .otherwise(most * F.col("size")).alias("target"))
 
 
+def level_shares() -> Column:
+    """The shares of a group's documents at each level of quality, for use in an aggregation."""
+    level = F.greatest(F.lit(1), F.least(F.lit(len(LEVELS)), F.round(F.col("quality") * 10)))
+    return F.array(*[F.avg(F.when(level == k + 1, 1.0).otherwise(0.0)) for k in range(len(LEVELS))])
+
+
+def ordered_parts(docs: DataFrame, seed: int) -> DataFrame:
+    """Adds ``key``, the document's exponential key, and ``part``, its part of the source's keys.
+
+    Takes ``doc_id, quality`` and the source's ``parts`` and level ``shares``. A document of weight
+    q has a key above x with probability exp(-qx), so the mean of that over the source's documents
+    says which fraction of them comes before a key."""
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / 2.0 ** 53
+    after = sum((F.col("shares")[k] * F.exp(-q * F.col("key")) for k, q in enumerate(LEVELS)), F.lit(0.0))
+    return docs.withColumn("key", -F.log(chance) / F.col("quality")).withColumn(
+        "part", F.least(F.floor((1 - after) * F.col("parts")), F.col("parts") - 1))
+
+
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
                 most: float = 2.0, seed: int = 1, part_rows: int = 10_000) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
@@ -77,23 +98,19 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     ensure_checkpoint_dir(documents.sparkSession)
     docs = documents.select("doc_id", "source", "size", "quality").checkpoint()
     per_source = docs.groupBy("source").agg(F.sum("size").alias("size"),
-                                            F.count(F.lit(1)).alias("docs"))
+                                            F.count(F.lit(1)).alias("docs"),
+                                            level_shares().alias("shares"))
     targets = source_targets(per_source.select("source", "size"), weights, share, most)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0))
-    plan = (per_source.select(F.col("source").alias("name"), "docs").join(
+    plan = (per_source.select(F.col("source").alias("name"), "docs", "shares").join(
         targets, F.col("name").eqNullSafe(F.col("source")))
-        .select("name", "target", F.col("size").alias("source_size"),
+        .select("name", "target", "shares", F.col("size").alias("source_size"),
                 F.ceil(F.col("docs") / part_rows).alias("parts"))
         .withColumn("epochs", epochs.cast("long"))
         .withColumn("budget", (F.round("target") - F.col("epochs") * F.col("source_size"))
                     .cast("long"))).checkpoint()
 
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / 2.0 ** 53
-    # exp(-key) for the exponential key -ln(chance) / quality, turned so that short keys are first.
-    keyed = (docs.withColumn("key", 1 - F.pow(chance, 1 / F.col("quality")))
-             .join(plan, F.col("source").eqNullSafe(F.col("name")))
-             .withColumn("part", F.least(F.floor(F.col("key") * F.col("parts")),
-                                         F.col("parts") - 1)))
+    keyed = ordered_parts(docs.join(plan, F.col("source").eqNullSafe(F.col("name"))), seed)
     sums = keyed.groupBy("name", "part").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(F.col("name").alias("of"), F.col("part").alias("of_part"),
@@ -110,7 +127,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with ``epochs``, how often each is to be read; 0.4 stands for the
     first 40% of its words. Documents that the mix leaves out are gone. Rows that repeat an id
-    share their epochs, and a null id shares them with all null ids."""
+    share their epochs, and a null id shares them with all null ids. A column ``epochs`` of the
+    input is replaced."""
     plan = (mix_sources(sized(docs)).groupBy(F.col("doc_id").alias("_judged_doc_id"))
             .agg((F.sum("taken") / F.sum("size")).alias("epochs")).where("epochs > 0"))
     return docs.drop("epochs").join(plan, F.col("doc_id").eqNullSafe(F.col("_judged_doc_id"))).drop("_judged_doc_id")

@@ -74,13 +74,14 @@ def _scan(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.Rec
 
 
 def secret_scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
-                example_owners: int = 4) -> DataFrame:
+                example_owners: int = 4, example_repositories: int = 20) -> DataFrame:
     """The secrets of every document, each judged live or a copied example.
 
     Takes ``doc_id``, ``text`` and the columns that name a text's owner and repository. Returns a
     row per input row: ``doc_id, text_hash, found``. ``found`` has the spans in code points by start:
     ``kind, start, end, owners, repositories, live``. A value is live when fewer than
-    ``example_owners`` owners have it and it looks random. Null, empty and clean texts have no
+    ``example_owners`` owners and fewer than ``example_repositories`` repositories have it and it
+    looks random. Null, empty and clean texts have no
     spans. A null owner or repository counts as none, so a value seen only there may be live.
     Repeated rows add nothing to the counts.
     """
@@ -105,7 +106,8 @@ def secret_scan(docs: DataFrame, owner: str = "source", repository: str = "doc_i
     judged = (seen.join(owners, "value").join(repositories, "value").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(
             "start", "kind", "end", "owners", "repositories",
-            (F.col("random") & (F.col("owners") < example_owners)).alias("live")))).alias("judged")))
+            (F.col("random") & (F.col("owners") < example_owners)
+             & (F.col("repositories") < example_repositories)).alias("live")))).alias("judged")))
     return (scanned.select("row", "doc_id", "text_hash", "found").join(judged, "row", "left")
             .select("doc_id", "text_hash", F.col("found").alias("spans"),
                     F.coalesce("judged", F.array().cast(
@@ -161,8 +163,10 @@ def without_live_secrets(docs: DataFrame, mark: str = "<secret removed>") -> Dat
         .dropDuplicates(["_judged_doc_id", "_judged_text_hash"])).checkpoint()
     joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("_judged_doc_id"))
                        & (F.xxhash64("text") == F.col("_judged_text_hash")), "left")
-    text = F.when(F.col("_parts").isNull(), F.col("text")).otherwise(F.array_join(F.transform(
-        "_parts", lambda p: F.substring("text", p["at"] + 1, p["length"])), mark))
+    # A plain name would mean the new text where n_chars is counted.
+    old = docs["text"]
+    text = F.when(F.col("_parts").isNull(), old).otherwise(F.array_join(F.transform(
+        "_parts", lambda p: F.substring(old, p["at"] + 1, p["length"])), mark))
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("_parts").isNull(), F.col("n_chars")).otherwise(
