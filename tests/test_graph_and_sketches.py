@@ -4,10 +4,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playmart import jobs
+from playmart.operators import graph
 from playmart.operators.graph import connected_components, weighted_pagerank
 from playmart.plans import approx, network, star
 from playmart.sources.tables import read_source, typed_events, typed_songs
@@ -72,6 +74,23 @@ def test_a_long_path_is_one_component(spark):
     assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 200: 200, 201: 200}
 
 
+def test_a_dense_group_is_reduced_before_it_is_joined():
+    pairs = [(a, b) for a in range(60) for b in range(a)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*pairs)], ["u", "v"])
+    stars = pa.Table.from_batches(graph._star_edges(iter([batch.slice(0, 900), batch.slice(900)])))
+    assert sorted(stars.to_pydict()["u"]) == list(range(1, 60))
+    assert set(stars.to_pydict()["v"]) == {0}
+
+
+def test_components_over_several_tasks(spark, monkeypatch):
+    edges = _random_graph(n=90, m=80) + [(f"p{i:02d}", f"p{i + 1:02d}", 1.0) for i in range(40)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight double")
+    whole = {r.node: r.component for r in graph.connected_components(df).collect()}
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 20)
+    assert whole == {r.node: r.component for r in graph.connected_components(df).collect()}
+    assert {whole[f"p{i:02d}"] for i in range(41)} == {"p00"}
+
+
 def test_unfinished_ranks_are_an_error(spark):
     df = spark.createDataFrame(_random_graph(), "src string, dst string, weight double")
     with pytest.raises(RuntimeError, match="still changes"):
