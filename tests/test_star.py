@@ -45,3 +45,10 @@ def test_fact_rows_and_dense_ids(spark, sf001, name, sql):
     ids = sorted(r.id for r in df.select("id").collect())
     assert ids == list(range(len(rows)))
     df.unpersist()
+
+
+def test_plays_are_dealt_out_before_repeats_are_removed(spark, sf001, capsys):
+    jobs._fact_rows(spark, sf001).explain()
+    plan = capsys.readouterr().out.splitlines()
+    dealt = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(start_time" in line)
+    assert "Aggregate" in plan[dealt - 1] and "Aggregate" not in plan[dealt + 1]
