@@ -1,9 +1,12 @@
 """Strict JSON loading: framing, binding, conversion, widths and rejects, on rows built here."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
 from playmart import schemas
+from playmart.plans.etl import folder_inputs
 from playmart.plans.quality import arrival_date
 from playmart.sources import json_records as jr
 from playmart.sources.json_tree import numbered_lines, read_json_tree, tree_inventory
@@ -139,6 +142,20 @@ def test_json_tree_round_trip(spark, tmp_path):
         [("log", 3, 1), ("song", 2, 0)]
 
 
+def test_many_small_song_files_are_read_by_few_tasks(spark, tmp_path):
+    for i in range(40 * spark.sparkContext.defaultParallelism):
+        folder = tmp_path / "songs" / str(i % 9)
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{i}.json").write_text(f'{{"year": {i},\n "title": "é"}}\n')
+    (tmp_path / "songs" / "packed.json.gz").write_bytes(gzip.compress(b'{"year": -1}'))
+    (tmp_path / "manifest.json").write_text('{"jsonpaths": ["$.ts"]}')
+    songs = folder_inputs(spark, str(tmp_path / "songs"), str(tmp_path / "manifest.json"),
+                          str(tmp_path / "songs")).song_files
+    assert songs.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    bodies = {r.body for r in songs.collect()}
+    assert len(bodies) == i + 2 and {'{"year": -1}', '{"year": 7,\n "title": "é"}\n'} <= bodies
+
+
 def test_numbers_are_converted_once(spark):
     raw = spark.createDataFrame([("39.0", "200.1234549999996"), ("39.5", "199.99999999999")],
                                 "whole string, measure string")
