@@ -245,3 +245,21 @@ def test_models_learn_from_labels(spark):
     rows = toxicity.score_toxicity(docs, labels).collect()
     assert len(rows) == 302 and all(0 <= r.score <= 1 for r in rows)
     assert held_out_accuracy(rows, toxic) > 0.9
+
+
+def test_toxicity_is_learned_from_all_labels(spark):
+    """Each insult stands in so few texts that only all of them together make it known."""
+    rnd = random.Random(8)
+    insults = ["".join(rnd.choices("bdfgklmnprstvz", k=9)) for _ in range(30)]  # made up for the test
+    texts, toxic = [], {}
+    for i in range(20_000):
+        words = prose(rnd, 8).split()
+        toxic[i] = int(i % 45 == 1)
+        if toxic[i]:
+            words[rnd.randint(0, 7)] = insults[i // 45 % 30]
+        texts.append((i, " ".join(words)))
+    labels = spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(documents(spark, texts), labels).collect()
+    found = [r.predicted for r in rows if r.held_out and toxic[r.doc_id]]
+    assert len(rows) == 20_000 and sum(found) > 0.8 * len(found)
+    assert held_out_accuracy(rows, toxic) > 0.98
