@@ -53,16 +53,26 @@ def accepted_events(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 
 def run_until_caught_up(df: DataFrame, checkpoint: str, sink, output_mode: str = "append",
-                        fmt: str | None = None, path: str | None = None) -> StreamingQuery:
+                        fmt: str | None = None, path: str | None = None,
+                        partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, in micro-batches, then stop; return the query.
 
     ``sink`` is a ``foreachBatch`` function, or None to use the file sink ``fmt`` at ``path``.
+    ``partitions`` is the number of parts the stream's state is kept in, by default one per core. Every
+    part writes files in every micro-batch, whether it has rows or not, so many small parts cost more
+    than the rows themselves. A restarted stream keeps the number that it began with.
     Unlike an ``availableNow`` trigger, waiting for the stream to go idle also runs the final
     no-data batch, which emits the windows that the last watermark advance has closed.
     """
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     w = w.foreachBatch(sink) if sink else w.format(fmt).option("path", path)
-    q = w.trigger(processingTime="0 seconds").start()
+    spark, setting = df.sparkSession, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or spark.sparkContext.defaultParallelism)
+    try:
+        q = w.trigger(processingTime="0 seconds").start()  # takes its own copy of the settings
+    finally:
+        spark.conf.set(setting, before)
     try:
         q.processAllAvailable()
     finally:
@@ -190,8 +200,9 @@ def user_merge_batches(wh: Warehouse, buckets: int = 64):
             if stored:
                 merged = merge_user_state(spark.read.schema(state_schema).parquet(*stored), merged)
             target = wh.new_version("users")
-            merged.withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(
-                f"{root}/{target}")
+            # One task per bucket, so that each bucket is one file.
+            (merged.withColumn("_bucket", bucket).repartition("_bucket")
+             .write.partitionBy("_bucket").parquet(f"{root}/{target}"))
             changed = {b: f"{target}/_bucket={b}" for b in touched}
             (spark.createDataFrame([(version + 1, b, f) for b, f in changed.items()],
                                    "version bigint, bucket int, folder string")
