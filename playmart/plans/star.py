@@ -64,6 +64,9 @@ def matched_plays(events: DataFrame, songs: DataFrame, literal: bool = False,
     play meets every record with its key, one row per distinct artist id, and keeps the title in
     ``song_id``. Unmatched plays drop out, as in an inner join. ``keep`` names further columns of the
     events to carry along.
+
+    Plays stream past a hash table of their part of the catalogue. A merge join would sort them first,
+    and one hit song can be a tenth of all plays, all in one task's memory.
     """
     keep = keep or []
     p = plays(events).select("ts", "userId", "level", "song", "artist", "length", "sessionId",
@@ -74,11 +77,13 @@ def matched_plays(events: DataFrame, songs: DataFrame, literal: bool = False,
                .where(F.col("song").isNotNull() & F.col("artist").isNotNull()
                       & F.col("length").isNotNull())
                .distinct())
-        return _fact_projection(p.join(cat, ["song", "artist", "length"]), "song", keep)
+        return _fact_projection(p.join(cat.hint("shuffle_hash"), ["song", "artist", "length"]),
+                                "song", keep)
     cat = catalogue_match_keys(songs).select(
         F.col("title").alias("song"), F.col("artist_name").alias("artist"),
         F.col("duration").alias("length"), F.col("song_id").alias("cat_song_id"), "artist_id")
-    return _fact_projection(p.join(cat, ["song", "artist", "length"]), "cat_song_id", keep)
+    return _fact_projection(p.join(cat.hint("shuffle_hash"), ["song", "artist", "length"]),
+                            "cat_song_id", keep)
 
 
 def build_fact_songplay(events: DataFrame, songs: DataFrame, profile: str = schemas.CORRECTED,

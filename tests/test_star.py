@@ -52,3 +52,15 @@ def test_plays_are_dealt_out_before_repeats_are_removed(spark, sf001, capsys):
     plan = capsys.readouterr().out.splitlines()
     dealt = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(start_time" in line)
     assert "Aggregate" in plan[dealt - 1] and "Aggregate" not in plan[dealt + 1]
+
+
+def test_plays_are_not_sorted_to_meet_the_catalogue(spark, sf001, capsys):
+    jobs._fact_rows(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_parts_of_distinct_plays_follow_the_events(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "PART_EVENTS", 500)
+    events = jobs._events(spark, sf001).count()
+    assert jobs._fact_rows(spark, sf001).rdd.getNumPartitions() == events // 500
