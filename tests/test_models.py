@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from playmart import jobs
@@ -54,6 +55,30 @@ def test_recommendations_equal_brute_force(spark, monkeypatch):
     assert {(r.user, r["rank"]): (r.item, r.score) for r in got} == want
 
 
+def test_items_out_of_reach_are_not_compared(monkeypatch):
+    monkeypatch.setattr(models, "USERS_AT_ONCE", 4)
+    monkeypatch.setattr(models, "ITEMS_AT_ONCE", 8)
+    rnd = np.random.default_rng(2)
+    vectors = rnd.normal(size=(10, 4)).astype(np.float32)
+    items = (rnd.normal(size=(100, 4)) * np.where(np.arange(100) % 5, 0.001, 1)[:, None]).astype(np.float32)
+    played = [(u, i) for u in range(10) for i in range(0, 100, 10 + u)]
+    users = pa.table({"id": pa.array([*range(10), *(u for u, _ in played)], pa.int32()),
+                      "features": pa.array([*vectors.tolist(), *(None for _ in played)], pa.list_(pa.float32())),
+                      "item": pa.array([*(None for _ in vectors), *(i for _, i in played)], pa.int32())})
+    songs = pa.table({"id": pa.array(range(100), pa.int32()),
+                      "features": pa.array(items.tolist(), pa.list_(pa.float32()))})
+    met = []
+    partition = np.partition
+    monkeypatch.setattr(models.np, "partition", lambda a, *args, **kw: met.append(len(a)) or partition(a, *args, **kw))
+    got = models._best_unplayed(users, songs, 3).to_pylist()
+    scores = vectors @ items.T
+    for u, i in played:
+        scores[u, i] = -np.inf
+    assert [(r["user"], r["item"]) for r in got] == [
+        (u, i) for u in range(10) for i in np.argsort(-scores[u], kind="stable")[:3]]
+    assert sum(met) < 10 * 100 // 8  # users times groups of items
+
+
 def test_recommended_songs_are_new_to_the_user(spark, sf0001):
     fact = star.matched_plays(typed_events(read_source(spark, sf0001, "log_events")),
                               typed_songs(read_source(spark, sf0001, "song_records")))
