@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.session import ensure_checkpoint_dir
 from playmart.sources.warehouse import Warehouse
 
 CANCELLED = "Cancellation Confirmation"
@@ -29,16 +28,19 @@ def erase_users(wh: Warehouse, users: DataFrame,
     older versions and unpublished files deleted (see ``Warehouse.delete_old_versions``).
     """
     spark = wh.spark
-    ensure_checkpoint_dir(spark)
-    # Read from the tables that are about to change, so fixed first.
-    gone = users.select(F.col(users.columns[0]).try_cast("bigint").alias("_gone")).where(
-        "_gone is not null").distinct().checkpoint()
+    # Read from the tables that are about to change, so fixed first. As a file its size is known, and a
+    # short list goes to the stored rows, not they to it. The file is deleted with the old versions.
+    listed = wh.scratch_path("erased")
+    users.select(F.col(users.columns[0]).try_cast("bigint").alias("_gone")).where(
+        "_gone is not null").distinct().write.parquet(listed)
+    gone = spark.read.schema("_gone bigint").parquet(listed)
     report = []
     for spec, column in tables:
         stored = wh.table(spec.name)
         before = stored.count()
+        # The rows that remain keep the order in which they are stored.
         wh.replace(spec, stored.join(gone, F.col(column).try_cast("bigint") == F.col("_gone"),
-                                     "left_anti"))
+                                     "left_anti"), arranged=True)
         report.append((spec.name, before, wh.table(spec.name).count()))
     wh.delete_old_versions([spec.name for spec, _ in tables])
     return spark.createDataFrame(report, "table string, n_before bigint, n_after bigint")

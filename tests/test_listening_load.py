@@ -122,3 +122,21 @@ def test_erased_users_are_in_no_file(spark, tmp_path):
     # Another object did not write the stored versions, so it names them instead of deleting them.
     with pytest.raises(OldVersionsRemain):
         erase(Warehouse(spark, str(tmp_path), "erasure"))
+
+
+def test_stored_rows_are_not_shuffled_to_erase_users(spark, tmp_path, monkeypatch, capsys):
+    wh = Warehouse(spark, str(tmp_path), "erasure_plan")
+    users = schemas.dim_user()
+    wh.replace(users, spark.range(100).selectExpr("id", "'A'", "'B'", "'F'", "'free'").toDF(*users.names))
+    replace = Warehouse.replace
+
+    def noted(self, spec, df, arranged=False):
+        assert arranged
+        df.explain()
+        replace(self, spec, df, arranged)
+
+    monkeypatch.setattr(Warehouse, "replace", noted)
+    gone = spark.range(3).distinct()
+    assert [tuple(r) for r in erasure.erase_users(wh, gone, [(users, "id")]).collect()] == [("dim_user", 100, 97)]
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
