append_songplays_incremental: shuffle stored plays once less

Symptom: Appending a batch of plays shuffled about eight times the input, and most of it was plays stored before.
Evidence: Over 0.11 GB the stored fact, already sorted by id, was dealt out by id again (189 MB), numbering the new rows ran the join with the stored plays twice (2 x 207 MB read), and the log lines were parsed twice.
Fix: The fact is stored in the order it is built in; the batch's plays and those left by the join are kept in files of the batch's size, and numbering removes repeats in its own shuffle.
Effect: at 1 GB of input CPU 1632 -> 1320 s, shuffle 9.77 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.43 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 8143 -> 6331 s, shuffle 59.81 -> 44.88 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 22.40 GB, longest task 60 -> 48 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 1177 -> 1258 s, shuffle 8.59 -> 6.56 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 3.06 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -18,7 +18,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.functions.time import epoch_to_second
 from playmart.operators.dedup import first_by_order
 from playmart.plans import star
 from playmart.session import stored
@@ -293,18 +292,17 @@ def append_songplays(stored_fact: DataFrame, new_events: DataFrame, catalogue: D
     from playmart.operators.keys import dense_ids
 
     cols = star.FACT_COLUMNS
-    new_rows = star.matched_plays(new_events, catalogue).distinct()
+    # Numbering reads its input twice. Files of the batch's size spare it a second pass over the join
+    # with the stored plays, and the batch is parsed once for its time range and for its rows.
+    new_rows = stored(star.matched_plays(new_events, catalogue))
     # Only stored plays of the batch's own time range can be equal to one of its rows.
-    span = new_events.agg(F.min("ts").alias("a"), F.max("ts").alias("b")).first()
-    stored = stored_fact.select(*cols)
-    if span["a"] is not None:
-        stored = stored.where(F.col("start_time").between(
-            *(epoch_to_second(F.lit(span[x])) for x in "ab")))
-    cond = [new_rows[c].eqNullSafe(stored[c]) for c in cols]
-    fresh = new_rows.join(stored, cond, "left_anti")
+    known = stored_fact.select(*cols).where(F.col("start_time").between(
+        new_rows.agg(F.min("start_time")).scalar(), new_rows.agg(F.max("start_time")).scalar()))
+    cond = [new_rows[c].eqNullSafe(known[c]) for c in cols]
+    fresh = stored(new_rows.join(known, cond, "left_anti"))
     start = stored_fact.agg(F.max("id")).first()[0]
     start = 0 if start is None else int(start) + 1
-    return dense_ids(fresh, cols, start=start)
+    return dense_ids(fresh, cols, start=start, distinct=True)
 
 
 def user_state(events: DataFrame) -> DataFrame:

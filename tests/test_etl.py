@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from playmart import jobs, schemas
+from playmart.operators import keys
 from playmart.plans import etl, star
 from playmart.sources.tables import read_source, typed_events, typed_songs
 from playmart.sources.warehouse import Warehouse
@@ -76,6 +77,56 @@ def test_incremental_fact_keeps_stored_ids(spark, sf0001, tmp_path):
     assert new.select(*cols).distinct().count() == new.count()
 
 
+def _plays(spark, *rows):
+    """Events of one song: ``ts, userId, level, sessionId, location``."""
+    events = spark.createDataFrame(rows, "ts bigint, userId int, level string, sessionId int, location string")
+    given = {"page": "NextSong", "song": "Tide", "artist": "Ada", "length": 200}
+    return events.select(*[
+        (F.col(c) if c in events.columns else F.lit(given.get(c))).cast(t).alias(c)
+        for c, t in schemas.staging_events().columns])
+
+
+def _tide(spark):
+    given = {"song_id": "S1", "artist_id": "A1", "title": "Tide", "artist_name": "Ada", "duration": 200}
+    return spark.range(1).select(*[F.lit(given.get(c)).cast(t).alias(c)
+                                   for c, t in schemas.staging_songs().columns])
+
+
+def test_append_adds_each_new_play_once_and_numbers_stored_rows(spark, monkeypatch):
+    songs = _tide(spark)
+    stored = star.build_fact_songplay(
+        _plays(spark, (1000, 1, None, 7, None), (5000, 2, "free", 7, "Rome")), songs)
+    batch = _plays(spark, (1400, 1, None, 7, None), (1000, 1, None, None, None), (1000, 1, None, None, None),
+                   (9000, 2, "free", 7, "Rome"), (9999, 2, "free", 7, "Rome"), (5000, 2, "free", 7, None),
+                   (None, 3, "free", 7, "Rome"), (9000, None, "free", 7, "Rome"))
+    plans, number = [], keys.dense_ids
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return number(df, *args, **kwargs)
+
+    monkeypatch.setattr(keys, "dense_ids", noted)
+    new = etl.append_songplays(stored, batch, songs)
+    got = [(r.id, r.start_time.second, r.user_id, r.session_id, r.location) for r in new.collect()]
+    assert sorted(got) == [(2, 1, 1, None, None), (3, 5, 2, 7, None), (4, 9, 2, 7, "Rome")]
+    # Numbering reads its rows twice, so it must not find them by a join.
+    assert len(plans) == 1 and "Join" not in plans[0]
+    assert etl.append_songplays(stored, batch.where("userId is null"), songs).count() == 0
+
+
+def test_incremental_job_deals_plays_out_by_time_only(spark, sf0001, monkeypatch):
+    frame, dealt = type(spark.range(0)), []
+    deal = frame.repartitionByRange
+
+    def noted(df, *by):
+        dealt.append(str(by))
+        return deal(df, *by)
+
+    monkeypatch.setattr(frame, "repartitionByRange", noted)
+    jobs.append_songplays_incremental(spark, sf0001)
+    assert len(dealt) == 2 and all("start_time" in by for by in dealt)
+
+
 def test_upserts_equal_a_build_over_both_sources(spark, sf0001):
     merged = jobs.upsert_dim_user(spark, sf0001)
     raw = _raw(spark, sf0001)
