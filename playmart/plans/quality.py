unify_songs: link only songs that share a recording

Symptom: Ten times the catalogue took sixteen times the CPU time and forty times the shuffle.
Evidence: Every record was an edge of the graph whose components are the recordings. Above 500,000 edges the search needs several rounds, and each shuffles all edges again. Nearly all songs are alone in their recording.
Fix: The smallest song of each title, artist and duration step stands for the step; a window finds steps that are near each other. Only songs that share a recording become edges, between songs instead of hashed steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1073 -> 384 s, shuffle 7.77 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 495 -> 126 MB; at 6 GB of input CPU 5397 -> 958 s, shuffle 58.44 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.10 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 472 MB; with hot keys, at 1 GB of input CPU 1606 -> 373 s, shuffle 15.05 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 495 -> 160 MB.

@@ -6,7 +6,7 @@ find no catalogue song, and catalogue records that disagree with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.decimals import round5
@@ -141,31 +141,29 @@ def unify_songs(song_records: DataFrame, within: int = 2) -> DataFrame:
 
     Records are not compared with each other. Durations are cut into steps of ``within`` seconds: all
     records of a title in one step are near each other, and two steps next to each other are linked when
-    the end of one is near the start of the other. Songs hang on their steps, so a title with many
-    records has no more links than records.
+    the end of one is near the start of the other. The smallest song of a step stands for it, so only
+    songs that share a recording become links; a song alone in its step needs none.
     """
     known = song_records.where("song_id is not null")
     described = known.select("song_id", "title", "artist_name", round5(F.col("duration")).alias("duration")
                              ).dropna().distinct()
-    keyed = described.select("song_id", "duration", loose_key(F.col("title")).alias("title"),
-                             loose_key(F.col("artist_name")).alias("artist"),
-                             F.floor(F.col("duration") / within).cast("long").alias("step"))
-
-    def node(step: F.Column) -> F.Column:
-        # Sorts after every song, so that a song names the component.
-        return F.concat(F.lit("step:"), F.sha2(F.to_json(F.array("title", "artist", step.cast("string"))), 256))
-
-    keyed = stored(keyed.withColumn("node", node(F.col("step"))))
-    steps = keyed.groupBy("title", "artist", "step", "node").agg(
-        F.min("duration").alias("low"), F.max("duration").alias("high"))
-    after = steps.select("title", "artist", (F.col("step") - 1).alias("step"),
-                         F.col("node").alias("next"), F.col("low").alias("next_low"))
-    links = steps.join(after, ["title", "artist", "step"]).where(F.col("next_low") - F.col("high") <= within)
-    song = F.concat(F.lit("song:"), "song_id")
-    edges = keyed.select(song.alias("src"), F.col("node").alias("dst")).distinct().unionByName(
-        links.select(F.col("node").alias("src"), F.col("next").alias("dst")))
-    found = connected_components(edges).where(F.col("node").startswith("song:")).select(
-        F.expr("substring(node, 6)").alias("song_id"), F.expr("substring(component, 6)").alias("_first"))
+    keyed = stored(described.select("song_id", "duration", loose_key(F.col("title")).alias("title"),
+                                    loose_key(F.col("artist_name")).alias("artist"),
+                                    F.floor(F.col("duration") / within).cast("long").alias("step")))
+    steps = keyed.groupBy("title", "artist", "step").agg(
+        F.min("duration").alias("low"), F.max("duration").alias("high"),
+        F.min("song_id").alias("first"), F.max("song_id").alias("last"))
+    by_step = Window.partitionBy("title", "artist").orderBy("step")
+    near = F.col("low") - F.lag("high").over(by_step) <= within
+    linked = stored(steps.withColumn("before", F.when(near, F.lag("first").over(by_step)))
+                    .where("first <> last or before is not null"))
+    # Records stream past the few steps with several songs; a merge join would sort all of them.
+    shared = linked.where("first <> last").select("title", "artist", "step", "first").hint("shuffle_hash")
+    edges = keyed.join(shared, ["title", "artist", "step"]).select(
+        F.col("song_id").alias("src"), F.col("first").alias("dst")).unionByName(
+        linked.select(F.col("first").alias("src"), F.col("before").alias("dst"))).where("src <> dst")
+    found = connected_components(edges).select(F.col("node").alias("song_id"),
+                                               F.col("component").alias("_first"))
     songs = known.groupBy("song_id").agg(_rows().alias("_n")).join(found, "song_id", "left").select(
         "song_id", F.coalesce("_first", "song_id").alias("recording_id"), "_n")
     sizes = songs.groupBy("recording_id").agg(_rows().alias("n_song_ids"), F.sum("_n").alias("n_records"))

@@ -114,3 +114,22 @@ def test_songs_unite_like_brute_force(spark):
     df = spark.createDataFrame(rows, "song_id string, title string, artist_name string, duration double")
     got = {r.song_id: tuple(r)[1:] for r in quality.unify_songs(df).collect()}
     assert got == want and got["T2"][0] == "T1" and got["T3"][0] == "T3"
+
+
+def test_only_songs_that_share_a_recording_are_linked(spark, monkeypatch):
+    rows = [(f"S{k:02d}", f"title {k}", "x", 100.0) for k in range(40)]
+    rows += [("S07", "title 7", "x", 100.0), ("T", "Title 7 ", "X", 101.0), ("t", "title 7", "x", 103.0),
+             ("V", "title 7", "x", 105.5), ("W", "", "", 0.0), ("X", " ", "", 1.0), ("Y", "title 7", None, 100.0)]
+    df = spark.createDataFrame(rows, "song_id string, title string, artist_name string, duration double")
+    given, components = [], quality.connected_components
+
+    def noted(edges):
+        given.append(edges.count())
+        return components(edges)
+
+    monkeypatch.setattr(quality, "connected_components", noted)
+    got = {r.song_id: tuple(r)[1:] for r in quality.unify_songs(df).collect()}
+    want = {r[0]: (r[0], 1, 1) for r in rows} | {s: ("S07", 3, 4) for s in ("S07", "T", "t")}
+    assert got == want | {s: ("W", 2, 2) for s in "WX"}
+    assert given == [3]
+    assert quality.unify_songs(df.limit(0)).count() == 0
