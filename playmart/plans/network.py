artist_coplay_pairs: deal pairs out before counting them

Symptom: Tasks that make and count artist pairs spilled to disk, and the more plays a task read, the more it spilled.
Evidence: A task kept a table of nearly all pairs it made, by two text ids, to merge few of them: 16.1 million pairs became 9.0 million partial counts. Task numbers followed the bytes read, which are few next to the pairs made from them.
Fix: Artists get short numbers in the order of their ids. Pairs are made, then dealt out and counted, by as many tasks as their number needs. Session sizes come from one window, kept in a file, instead of a join and repeated shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1235 -> 898 s, shuffle 8.92 -> 7.80 GB, spill 1.88 -> 0.00 GB, read 0.69 -> 0.89 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 1007 -> 201 MB; at 6 GB of input CPU 5850 -> 5072 s, shuffle 61.49 -> 51.21 GB, spill 14.89 -> 1.19 GB, read 4.12 -> 5.48 GB, longest task 46 -> 57 s, peak JVM execution memory of a task 3257 -> 3223 MB; with hot keys, at 1 GB of input CPU 2382 -> 1617 s, shuffle 15.01 -> 9.87 GB, spill 7.72 -> 0.00 GB, read 0.68 -> 0.88 GB, longest task 194 -> 10 s, peak JVM execution memory of a task 2106 -> 774 MB.

@@ -6,42 +6,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.graph import connected_components, weighted_pagerank
-from playmart.session import ensure_checkpoint_dir
+from playmart.operators.keys import dense_ids
+from playmart.session import ensure_checkpoint_dir, stored
+
+#: Candidate pairs that one task makes or counts, however many there are in all.
+PART_PAIRS = 1 << 18
+
 
 def artist_coplay_pairs(fact: DataFrame, min_sessions: int = 5,
                         artists_per_task: int = 512) -> DataFrame:
     """Unordered artist pairs played in at least ``min_sessions`` common sessions.
 
     Sessions are reduced to distinct (session, artist) rows, and artists heard in fewer than
-    ``min_sessions`` sessions are dropped first, since no pair with them can qualify. A session
-    with ``k`` artists yields ``k(k-1)/2`` candidate pairs, so sessions with more than
+    ``min_sessions`` sessions are dropped first, since no pair with them can qualify. The others are
+    numbered in the order of their ids, and pairs are made and counted by these short numbers.
+
+    A session with ``k`` artists yields ``k(k-1)/2`` candidate pairs, so sessions with more than
     ``artists_per_task`` artists are split: their artists are spread over ``ceil(k / limit)``
     salt buckets on one side and replicated to every bucket on the other, so no task generates
     more than about ``k * limit`` pairs of one session. Ordinary sessions keep a single bucket
-    and are not replicated. Pair counts combine map-side before the shuffle.
+    and are not replicated.
 
-    The distinct (session, artist) rows feed four steps (artist frequency, session sizes and
-    both sides of the pair join), so they are checkpointed to ``spark.checkpoint.dir`` once
-    instead of being recomputed from the plays by each step.
+    Most candidate pairs are rare, so counting them where they are made would hold nearly all of them
+    in memory to merge few. They are dealt out first, to as many tasks as their number needs. A pair has
+    one row per session at most, so a task can take all rows of a very common one.
     """
     ensure_checkpoint_dir(fact.sparkSession)
-    sa = fact.where(F.col("artist_id").isNotNull()).select(
-        "user_id", "session_id", "artist_id").distinct().checkpoint()
+    session = ["user_id", "session_id"]
+    sa = fact.select(*session, "artist_id").dropna().distinct().checkpoint()
     freq = sa.groupBy("artist_id").agg(F.count(F.lit(1)).alias("_s")) \
         .where(F.col("_s") >= min_sessions).select("artist_id")
-    sa = sa.join(freq, "artist_id", "left_semi")
-    session = ["user_id", "session_id"]
-    sizes = sa.groupBy(*session).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(artists_per_task)).cast("int").alias("_salts"))
-    sized = sa.join(sizes, session)
-    left = sized.select(*session, F.col("artist_id").alias("artist_a"),
-                        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
-    right = sized.select(*session, F.col("artist_id").alias("artist_b"),
-                         F.pmod(F.xxhash64("artist_id"), F.col("_salts")).cast("int")
-                         .alias("_salt"))
-    pairs = left.join(right, [*session, "_salt"]).where(F.col("artist_a") < F.col("artist_b"))
-    counts = pairs.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("sessions"))
-    return counts.where(F.col("sessions") >= min_sessions)
+    artists = dense_ids(freq, ["artist_id"], "artist")
+    in_session = F.count(F.lit(1)).over(Window.partitionBy(*session))
+    sized = stored(sa.join(artists.hint("shuffle_hash"), "artist_id").select(
+        *session, "artist", in_session.alias("_size")))
+    pairs_made = sized.agg(F.sum(F.col("_size") - 1)).first()[0] or 0
+    parts = max(pairs_made // 2 // PART_PAIRS, fact.sparkSession.sparkContext.defaultParallelism)
+
+    salts = F.ceil(F.col("_size") / artists_per_task).cast("int")
+    left = sized.select(*session, F.col("artist").alias("a"),
+                        F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    right = sized.select(*session, F.col("artist").alias("b"),
+                         F.pmod(F.xxhash64("artist"), salts).cast("int").alias("_salt"))
+    key = [*session, "_salt"]
+    pairs = left.repartition(parts, *key).join(right.repartition(parts, *key), key).where("a < b")
+    counts = pairs.select("a", "b").repartition(parts, "a", "b").groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("sessions")).where(F.col("sessions") >= min_sessions)
+    for number, name in (("a", "artist_a"), ("b", "artist_b")):
+        names = artists.select(F.col("artist").alias(number), F.col("artist_id").alias(name))
+        counts = counts.join(names, number)
+    return counts.select("artist_a", "artist_b", "sessions")
 
 
 def song_transitions(fact: DataFrame) -> DataFrame:

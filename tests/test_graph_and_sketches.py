@@ -2,6 +2,8 @@
 
 import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +160,34 @@ def test_salted_pairs_equal_unsalted_pairs(spark, sf001):
     assert sorted(split.collect()) == sorted(whole.collect())
 
 
+def test_tasks_for_artist_pairs_follow_their_number(spark, monkeypatch):
+    rnd = random.Random(5)
+    plays = [(u, rnd.choice([1, 2, None]), rnd.choice([None, "", *"abcdeABCDEéz"]))
+             for u in range(60) for _ in range(14)]
+    heard = {}
+    for user, session, artist in plays:
+        if session is not None and artist is not None:
+            heard.setdefault((user, session), set()).add(artist)
+    found = Counter(pair for names in heard.values() for pair in combinations(sorted(names), 2))
+    want = {pair: n for pair, n in found.items() if n >= 5}
+
+    frame, parts = type(spark.range(0)), []
+    deal = frame.repartition
+
+    def noted(df, n, *by):
+        parts.append(n)
+        return deal(df, n, *by)
+
+    monkeypatch.setattr(network, "PART_PAIRS", 20, raising=False)
+    monkeypatch.setattr(frame, "repartition", noted)
+    fact = spark.createDataFrame(plays, "user_id int, session_id int, artist_id string")
+    pairs = network.artist_coplay_pairs(fact)
+    assert {(r.artist_a, r.artist_b): r.sessions for r in pairs.collect()} == want
+    # Pairs are made in so many tasks, and counted in so many.
+    assert parts == [found.total() // 20] * 3 and parts[0] > spark.sparkContext.defaultParallelism
+    assert network.artist_coplay_pairs(fact.where("artist_id is null")).count() == 0
+
+
 def test_monthly_listener_rollup_is_close_to_exact(spark, sf001):
     fact = _fact_rows(spark, sf001)
     got = {(r.month, r.artist_id): (r.plays, r.listeners_est) for r in
